@@ -20,7 +20,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.operators import cleaning, dashboard, funnels, items, traffic, users
+from shopflow.operators import (
+    approx,
+    baskets,
+    cleaning,
+    dashboard,
+    funnels,
+    items,
+    recommend,
+    traffic,
+    users,
+)
 from shopflow.plans import jobs
 from shopflow.schema import CANONICAL_COLUMNS, DEFAULT_RULES, ShopRules
 from shopflow.session import job_dir
@@ -365,5 +375,60 @@ def dashboard_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.refresh_dashboard(clean_log(spark, base_dir), out)
 
 
+# --- recommendations and baskets ---------------------------------------------
+
+
+def item_similarity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top twenty cosine neighbours of every item from shared buyers."""
+    return recommend.item_similarity(valid_rows(spark, base_dir), ("buy",), k=20, min_common=2, max_items=500)
+
+
+def recommend_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten new items per buyer scored by similarity to what they bought."""
+    rows = valid_rows(spark, base_dir)
+    similarity = recommend.item_similarity(rows, ("buy",), k=20, min_common=2, max_items=500)
+    return recommend.recommend_items(rows, similarity, ("buy",), k=10)
+
+
+def als_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten items per user from implicit-feedback matrix factorisation."""
+    return recommend.als_recommendations(clean_log(spark, base_dir), k=10)
+
+
+def frequent_itemsets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Item sets bought together by at least 3% of buyers."""
+    return baskets.frequent_itemsets(valid_rows(spark, base_dir), min_support=0.03)
+
+
+def association_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rules between purchased items with confidence at least 0.2."""
+    rows = valid_rows(spark, base_dir)
+    sets = baskets.frequent_itemsets(rows, min_support=0.03)
+    return baskets.association_rules(sets, baskets.basket_count(rows), min_confidence=0.2)
+
+
+# --- approximate views ----------------------------------------------------------
+
+
+def approx_daily_active_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_daily_active_users(valid_rows(spark, base_dir))
+
+
+def approx_category_reach(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_category_reach(valid_rows(spark, base_dir))
+
+
+def approx_top_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_top_items(clean_log(spark, base_dir), min_share=0.01)
+
+
+def approx_user_activity_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_user_activity_quantiles(clean_log(spark, base_dir))
+
+
+def sample_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.sample_users(clean_log(spark, base_dir), fraction=0.1)
+
+
 def canonical(df: DataFrame) -> DataFrame:
     return df.select(*CANONICAL_COLUMNS)

@@ -21,17 +21,13 @@ def spark():
     from shopflow.session import build_session
 
     scratch = tempfile.mkdtemp(prefix="shopflow-test-")
-    session = build_session(
-        "local[4]",
-        app_name="shopflow-tests",
-        shuffle_partitions=4,
-        extra_conf={"spark.sql.session.timeZone": "UTC"},
-    )
+    # Tests run without a cluster: the session gets its own checkpoint and
+    # output folders, the checkpoint folder only where none is configured.
+    conf = {"spark.sql.session.timeZone": "UTC"}
+    session = build_session("local[4]", app_name="shopflow-tests", shuffle_partitions=4, extra_conf=conf)
     session.sparkContext.setLogLevel("ERROR")
-    # Tests run without a cluster: give the session its own checkpoint and
-    # output folders only where none is configured.
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
+    if not session.sparkContext.getCheckpointDir() and not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     session.conf.set("shopflow.output.dir", os.path.join(scratch, "out"))
     yield session
 
