@@ -36,3 +36,8 @@ def reference_sql(name: str) -> str:
     """The complete DuckDB statement for analysis ``name``."""
     body = _FRAGMENT.sub(lambda m: _read(m.group(1)), _read(name))
     return "WITH " + _read("clean_log") + "\n" + body
+
+
+def over_clean_log(body: str) -> str:
+    """A DuckDB statement running ``body`` after the shared clean-log prefix (``clean``, ``cal``)."""
+    return "WITH " + _read("clean_log") + "\n" + body
