@@ -43,8 +43,16 @@ def normalize_behavior(c: str | Column) -> Column:
     return ascii_lower(strip_ascii_ws(c))
 
 
-def epoch_seconds_to_local(c: str | Column, tz: str) -> Column:
-    """Unix seconds -> shop-local wall-clock ``timestamp_ntz`` in zone ``tz``."""
+def epoch_seconds_to_local(c: str | Column, tz: str, fixed_offset: int | None = None) -> Column:
+    """Unix seconds -> shop-local wall-clock ``timestamp_ntz`` in zone ``tz``.
+
+    ``fixed_offset`` (seconds east of UTC) may be given when every value
+    converted lies where the zone has that one offset
+    (:meth:`ShopRules.fixed_offset_seconds`); the conversion is then one
+    addition instead of a zone-rule lookup per row.
+    """
+    if fixed_offset is not None:
+        return F.timestamp_add("SECOND", _col(c) + F.lit(fixed_offset), _epoch_ntz())
     utc_wall = F.timestamp_add("SECOND", _col(c), _epoch_ntz())
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall)
 
@@ -54,8 +62,13 @@ def instant_to_utc_wall(c: str | Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(_col(c)), _epoch_ntz())
 
 
-def instant_to_local(c: str | Column, tz: str) -> Column:
-    """A zoned ``timestamp`` instant -> wall clock in ``tz`` as ``timestamp_ntz``."""
+def instant_to_local(c: str | Column, tz: str, fixed_offset: int | None = None) -> Column:
+    """A zoned ``timestamp`` instant -> wall clock in ``tz`` as ``timestamp_ntz``.
+
+    ``fixed_offset`` as for :func:`epoch_seconds_to_local`.
+    """
+    if fixed_offset is not None:
+        return F.timestamp_add("SECOND", F.lit(fixed_offset), instant_to_utc_wall(c))
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), instant_to_utc_wall(c))
 
 

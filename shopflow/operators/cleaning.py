@@ -85,7 +85,7 @@ def valid_behavior_rows(log: DataFrame, rules: ShopRules = DEFAULT_RULES) -> Dat
             "item_id",
             "category_id",
             behavior.alias("behavior"),
-            epoch_seconds_to_local("ts", rules.tz).alias("ts"),
+            epoch_seconds_to_local("ts", rules.tz, rules.fixed_offset_seconds()).alias("ts"),
             F.col("amount").cast(AMOUNT_TYPE).alias("amount"),
         )
         .where(F.col("behavior").isin(*BEHAVIORS))
@@ -137,7 +137,10 @@ def classify_rows(log: DataFrame, rules: ShopRules = DEFAULT_RULES) -> DataFrame
     ).withColumns(
         {
             "behavior": behavior,
-            "ts": F.when(F.col("reason").isNull(), epoch_seconds_to_local("epoch", rules.tz)),
+            "ts": F.when(
+                F.col("reason").isNull(),
+                epoch_seconds_to_local("epoch", rules.tz, rules.fixed_offset_seconds()),
+            ),
         }
     )
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import functools
 from dataclasses import dataclass
 from zoneinfo import ZoneInfo
 
@@ -107,6 +108,17 @@ class ShopRules:
         """The window as Unix seconds, half-open."""
         return local_date_to_epoch(self.start, self.tz), local_date_to_epoch(self.end, self.tz)
 
+    def fixed_offset_seconds(self) -> int | None:
+        """The zone's UTC offset in seconds if it is the same all through the window, else None.
+
+        Checked hour by hour from a day before the window to a day after, so
+        a daylight-saving or other change inside the window gives None. Rows
+        inside the window can then be moved to local time by adding a
+        constant instead of looking up zone rules per row.
+        """
+        lo, hi = self.epoch_bounds()
+        return _constant_offset(self.tz, lo - 86400, hi + 86400)
+
     def narrowed(self, start: str | None = None, end: str | None = None) -> "ShopRules":
         """These rules restricted to ``[start, end)`` as well (dates as yyyy-MM-dd)."""
         new_start = max(self.start, start) if start else self.start
@@ -116,6 +128,17 @@ class ShopRules:
         return ShopRules(new_start, new_end, self.tz)
 
 
+@functools.lru_cache(maxsize=64)
+def _constant_offset(tz: str, lo: int, hi: int) -> int | None:
+    zone = ZoneInfo(tz)
+    offsets = set()
+    for t in range(lo, hi + 1, 3600):
+        offsets.add(int(_dt.datetime.fromtimestamp(t, tz=zone).utcoffset().total_seconds()))
+        if len(offsets) > 1:
+            return None
+    return offsets.pop() if offsets else None
+
+
 DEFAULT_RULES = ShopRules()
 
 
