@@ -16,6 +16,7 @@ from shopflow.functions import ratio
 from shopflow.operators.ranking import count_strictly_below
 from shopflow.operators.traffic import first_active_dates, with_calendar
 from shopflow.schema import BEHAVIORS
+from shopflow.session import materialize
 
 
 def last_event_date(rows: DataFrame):
@@ -176,6 +177,7 @@ def rfm_scores(rfm: DataFrame, bins: int = 5) -> DataFrame:
     Ranks come from :func:`count_strictly_below`, never from a window over
     all buyers in one task.
     """
+    rfm = materialize(rfm)
     n_buyers = rfm.agg(F.count(F.lit(1))).scalar()
     out = rfm
     measures = {
@@ -201,6 +203,7 @@ def rfm_segments(rfm: DataFrame) -> DataFrame:
     (frequency only), lapsed (neither). high_value: monetary >= its mean.
     Means are compared as ``value * n >= sum``, so no rounding is involved.
     """
+    rfm = materialize(rfm)
     totals = rfm.agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("recency_days").alias("sr"),
@@ -253,8 +256,8 @@ def user_concentration(clean: DataFrame, top_pcts: tuple[int, ...] = (15, 40)) -
     per_user = clean.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("behavior") == "buy").alias("nb")
     )
-    per_level = per_user.groupBy("n").agg(
-        F.count(F.lit(1)).alias("users"), F.sum("nb").alias("buys")
+    per_level = materialize(
+        per_user.groupBy("n").agg(F.count(F.lit(1)).alias("users"), F.sum("nb").alias("buys"))
     )
     more = count_strictly_below(
         per_level.select(F.negative("n").alias("neg_n"), "users"), "neg_n", weight="users", out="n_more"

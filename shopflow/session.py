@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Session settings for the shop jobs: adaptive execution re-plans joins and
 # shuffle sizes at run time and splits skewed join partitions.
@@ -79,3 +79,16 @@ def job_dir(spark: SparkSession, job: str, *parts: str) -> str:
 def fresh_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one run of ``job`` under the output root."""
     return job_dir(spark, job, f"run-{os.getpid()}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored in the shared checkpoint folder.
+
+    For intermediate tables that several branches of one plan read (per-buyer
+    measures, distinct activity levels, user-item pairs): the branches then
+    read the stored rows instead of each repeating the scan and shuffles
+    that produced them, and a lost executor costs a re-read, not a
+    recomputation from the raw log.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
