@@ -11,13 +11,20 @@ def write_partitioned(df: DataFrame, path: str, partition_by: str | list[str]) -
 
     Only partitions present in ``df`` are replaced (dynamic partition
     overwrite), so a rerun or a later delivery rewrites what it touches and
-    leaves every other partition alone. Rows are not shuffled onto their
-    partition value first: one busy date would then land in one task. Each
-    task writes its own file per value it holds instead.
+    leaves every other partition alone.
+
+    Rows are rebalanced on the partition columns before the write. Writing
+    straight from upstream tasks would leave every task with a file for each
+    date it holds (tasks x dates small files on a large cluster); a plain
+    repartition by date would put one busy date into one task. Rebalancing
+    hashes rows by date and lets adaptive execution split a large date into
+    advisory-size pieces and merge small ones, so file count follows data
+    volume.
     """
     cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *cols)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*cols)
         .parquet(path)
