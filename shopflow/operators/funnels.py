@@ -7,9 +7,9 @@ Keys are the unit counted: a user, a (user, category) pair or a
 Skew: a handful of accounts and one item carry a large share of all rows.
 Nothing here partitions raw rows by a single user or item: keyed results
 come from aggregations whose partial (map-side) step collapses a busy key
-before the shuffle, and the time-ordered funnel uses joins of per-key
-aggregates (which adaptive execution splits when a key is hot) instead of
-a window over every row of a key.
+before the shuffle, and the time-ordered funnel joins rows to per-key
+aggregates with hot keys handled on the map side (:mod:`.joins`) instead
+of a window over every row of a key.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.functions import ratio
+from shopflow.operators.joins import lookup_join
 from shopflow.operators.traffic import with_calendar
 
 KEY_LEVELS = {
@@ -144,22 +145,20 @@ def ordered_steps(rows: DataFrame, keys: tuple[str, ...]) -> tuple[DataFrame, Da
     click does not block a later cart. Returns three DataFrames of keys
     reaching each step (with ``t1``, ``t2``, ``t3``).
 
-    Each step is an aggregate joined to the next step's candidate rows on
-    the key; the join output is already partitioned by the key, so the
-    following aggregate needs no further shuffle.
+    Each step joins the next step's candidate rows to the previous step's
+    one-row-per-key times; :func:`lookup_join` keeps a key with a very
+    large share of the rows off a single task.
     """
     base = rows.select(*keys, "behavior", "ts")
     s1 = base.where(_step(0)).groupBy(*keys).agg(F.min("ts").alias("t1"))
     s2 = (
-        base.where(_step(1))
-        .join(s1, list(keys))
+        lookup_join(base.where(_step(1)), s1, list(keys))
         .where(F.col("ts") >= F.col("t1"))
         .groupBy(*keys)
         .agg(F.min("ts").alias("t2"))
     )
     s3 = (
-        base.where(_step(2))
-        .join(s2, list(keys))
+        lookup_join(base.where(_step(2)), s2, list(keys))
         .where(F.col("ts") >= F.col("t2"))
         .groupBy(*keys)
         .agg(F.min("ts").alias("t3"))
@@ -171,17 +170,32 @@ def ordered_funnel(rows: DataFrame, levels: dict[str, tuple[str, ...]] | None =
     """Time-ordered funnel per key level; same columns as :func:`funnel`.
 
     At every step ``n`` is at most the nested funnel's. Accepts valid rows
-    with copies.
+    with copies; level keys are id columns.
+
+    Each funnel row is tagged once per level with that level's key (the
+    key's ids as one array), and a single chain of step joins runs on
+    ``(key_level, key)`` for all levels together, instead of one chain per
+    level re-reading the rows.
     """
     levels = levels or KEY_LEVELS
-    parts = []
-    for name, keys in levels.items():
-        s1, s2, s3 = ordered_steps(rows, keys)
-        for i, s in enumerate((s1, s2, s3), start=1):
-            parts.append(s.select(F.lit(name).alias("key_level"), F.lit(i).alias("step")))
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
+    per_level = F.array(
+        *[
+            F.struct(
+                F.lit(name).alias("key_level"),
+                F.array(*[F.col(c).cast("bigint") for c in keys]).alias("key"),
+            )
+            for name, keys in levels.items()
+        ]
+    )
+    tagged = rows.select(F.explode(per_level).alias("k"), "behavior", "ts").select(
+        "k.key_level", "k.key", "behavior", "ts"
+    )
+    s1, s2, s3 = ordered_steps(tagged, ("key_level", "key"))
+    union = (
+        s1.select("key_level", F.lit(1).alias("step"))
+        .unionByName(s2.select("key_level", F.lit(2).alias("step")))
+        .unionByName(s3.select("key_level", F.lit(3).alias("step")))
+    )
     counts = union.groupBy("key_level").agg(
         *[F.count_if(F.col("step") == i).alias(f"n{i}") for i in (1, 2, 3)]
     )
