@@ -64,3 +64,13 @@ def test_recommendations_unchanged_by_hot_keys(spark, monkeypatch):
     assert joins.hot_keys(recommend.user_items(rows), ["item_id"]) is not None
     split = recommend.recommend_items(rows, similar, k=3).collect()
     assert plain and sorted(map(tuple, split)) == sorted(map(tuple, plain))
+
+
+def test_item_similarity_unchanged_by_hot_keys(spark, monkeypatch):
+    rows = _skewed_rows(spark)
+    plain = recommend.item_similarity(rows, k=5, min_common=2).collect()
+    monkeypatch.setattr(joins, "HOT_KEY_MIN_ROWS", 10)
+    monkeypatch.setattr(joins, "HOT_KEY_MIN_SHARE", 0.01)
+    assert joins.hot_keys(recommend.user_items(rows), ["item_id"]) is not None
+    split = recommend.item_similarity(rows, k=5, min_common=2).collect()
+    assert plain and sorted(map(tuple, split)) == sorted(map(tuple, plain))
