@@ -56,14 +56,17 @@ def _bad_time(lo: int, hi: int) -> Column:
     return (F.col("ts") < lo) | (F.col("ts") >= hi)
 
 
-def valid_behavior_rows(log: DataFrame, rules: ShopRules = DEFAULT_RULES) -> DataFrame:
+def valid_behavior_rows(
+    log: DataFrame, rules: ShopRules = DEFAULT_RULES, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Rows of ``log`` that pass every row-level rule, copies kept.
 
     Keeps a row when the three ids, behaviour and ts are present, ids are
     >= 0, the normalised behaviour is a known code, amount is NULL or >= 0,
     and ts (Unix seconds) lies in the rules' window. Returns the canonical
-    columns with ``ts`` as shop-local wall clock. The id, amount and time
-    tests are written on stored columns so they reach the Parquet reader.
+    columns with ``ts`` as shop-local wall clock, then the ``keep`` columns
+    of ``log``. The id, amount and time tests are written on stored columns
+    so they reach the Parquet reader.
     """
     lo, hi = rules.epoch_bounds()
     behavior = normalize_behavior("behavior")
@@ -87,6 +90,7 @@ def valid_behavior_rows(log: DataFrame, rules: ShopRules = DEFAULT_RULES) -> Dat
             behavior.alias("behavior"),
             epoch_seconds_to_local("ts", rules.tz, rules.fixed_offset_seconds()).alias("ts"),
             F.col("amount").cast(AMOUNT_TYPE).alias("amount"),
+            *keep,
         )
         .where(F.col("behavior").isin(*BEHAVIORS))
     )
@@ -314,3 +318,75 @@ def item_category_conflicts(clean: DataFrame) -> DataFrame:
         F.negative("top.neg_cat").alias("main_category_id"),
         (F.col("n_rows") - F.col("top.n")).cast("bigint").alias("n_other_rows"),
     )
+
+
+def batch_reconciliation(manifest: DataFrame, lines: DataFrame, rules: ShopRules = DEFAULT_RULES) -> DataFrame:
+    """Per CSV batch: what became of its latest landing's data lines.
+
+    ``batch_id, landing_id, declared_lines, n_data_lines, n_parse_errors,
+    n_rejected, n_valid, n_events, n_shared_events, status``. Every data
+    line is counted once: ``n_data_lines = n_parse_errors + n_rejected +
+    n_valid``. Rejections apply the log's cleaning rules (CSV lines carry no
+    amount). ``n_events`` counts distinct event keys among the batch's valid
+    rows; ``n_shared_events`` those also valid in another batch, which the
+    load collapses into one row. ``status`` is the landing report's
+    (``missing``, ``unknown``, ``short`` or ``ok``), so a batch to
+    re-request shows with the lines it lost on the way.
+
+    Lines and valid rows are counted by aggregations per batch (rejected
+    lines are the rest); event sharing comes from distinct (event, batch)
+    pairs, grouped on the full event key, so neither a large batch nor a
+    heavily repeated event meets in one task.
+    """
+    from shopflow.session import materialize
+    from shopflow.sources import landing
+
+    # Four branches read the parsed lines: compute them once.
+    parsed = materialize(landing.parse_lines(landing.chosen_lines(manifest, lines), rules))
+    valid = valid_behavior_rows(
+        parsed.where(F.col("parse_error").isNull()).select(
+            *ID_COLUMNS,
+            "behavior",
+            F.col("epoch").alias("ts"),
+            F.lit(None).cast(AMOUNT_TYPE).alias("amount"),
+            "batch_id",
+        ),
+        rules,
+        keep=("batch_id",),
+    )
+    line_counts = parsed.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("n_data_lines"),
+        F.count_if(F.col("parse_error").isNotNull()).alias("n_parse_errors"),
+    )
+    event_batches = valid.select(*EVENT_KEY, "batch_id").distinct()
+    batches_per_event = event_batches.groupBy(*EVENT_KEY).agg(F.count(F.lit(1)).alias("n_batches"))
+    valid_counts = valid.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_valid"))
+    event_counts = (
+        event_batches.join(batches_per_event, list(EVENT_KEY))
+        .groupBy("batch_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_events"),
+            F.count_if(F.col("n_batches") > 1).alias("n_shared_events"),
+        )
+    )
+    report = landing.landing_report(manifest, lines).select(
+        "batch_id", "chosen_landing_id", "declared_lines", "status"
+    )
+    counted = {
+        c: F.coalesce(c, F.lit(0)).cast("bigint")
+        for c in ("n_data_lines", "n_parse_errors", "n_valid", "n_events", "n_shared_events")
+    }
+    counted["n_rejected"] = counted["n_data_lines"] - counted["n_parse_errors"] - counted["n_valid"]
+    order = ("n_data_lines", "n_parse_errors", "n_rejected", "n_valid", "n_events", "n_shared_events")
+    return (
+        report.join(line_counts, "batch_id", "left")
+        .join(valid_counts, "batch_id", "left")
+        .join(event_counts, "batch_id", "left")
+        .select(
+            "batch_id",
+            F.col("chosen_landing_id").alias("landing_id"),
+            "declared_lines",
+            *[counted[c].alias(c) for c in order],
+            "status",
+        )
+    )

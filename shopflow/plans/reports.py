@@ -175,6 +175,13 @@ def load_csv_to_behavior_table(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def batch_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per CSV batch: declared lines against parsed, rejected, valid and shared rows."""
+    return cleaning.batch_reconciliation(
+        tables.batch_manifest(spark, base_dir), tables.behavior_lines(spark, base_dir), RULES
+    )
+
+
 # --- traffic and activity -------------------------------------------------
 
 
