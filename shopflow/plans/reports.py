@@ -28,6 +28,7 @@ from shopflow.operators import (
     funnels,
     items,
     recommend,
+    revenue,
     traffic,
     users,
 )
@@ -138,6 +139,13 @@ def unified_behavior_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return partner.unified_behavior_table(valid_rows(spark, base_dir), partner_rows(spark, base_dir))
 
 
+def refund_adjusted_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily partner order revenue, gross and net of orders a redelivery turned into refunds."""
+    return revenue.refund_adjusted_revenue(
+        tables.partner_events(spark, base_dir), tables.behavior_codes(spark, base_dir), RULES
+    )
+
+
 def combined_daily_active_users(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily active users across the shop log and the partner app."""
     return dashboard.combined_daily_active_users(
