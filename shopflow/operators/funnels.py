@@ -210,18 +210,17 @@ def category_funnel(rows: DataFrame) -> DataFrame:
     """
     keys = ("category_id", "user_id")
     s1, s2, s3 = ordered_steps(rows, keys)
+    # Every category with rows takes part as step 0, so categories nobody
+    # clicked come out of the same aggregation with zero counts; partial
+    # aggregation folds those rows before the shuffle.
     tagged = (
-        s1.select("category_id", F.lit(1).alias("step"))
+        rows.select("category_id", F.lit(0).alias("step"))
+        .unionByName(s1.select("category_id", F.lit(1).alias("step")))
         .unionByName(s2.select("category_id", F.lit(2).alias("step")))
         .unionByName(s3.select("category_id", F.lit(3).alias("step")))
     )
-    counts = tagged.groupBy("category_id").agg(
-        *[F.count_if(F.col("step") == i).alias(f"n_step{i}") for i in (1, 2, 3)]
-    )
-    categories = rows.select("category_id").distinct()
-    out = categories.join(counts, "category_id", "left").select(
-        "category_id",
-        *[F.coalesce(f"n_step{i}", F.lit(0)).cast("bigint").alias(f"n_step{i}") for i in (1, 2, 3)],
+    out = tagged.groupBy("category_id").agg(
+        *[F.count_if(F.col("step") == i).cast("bigint").alias(f"n_step{i}") for i in (1, 2, 3)]
     )
     return out.withColumns(
         {
