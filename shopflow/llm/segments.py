@@ -17,7 +17,7 @@ SPACE = "\t-\r \x85\xa0  -     　"
 SEGMENT = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 
 # Bounds of a worker's memory: remembered segments, and the longest one remembered.
-KNOWN_SEGMENTS = 800_000
+KNOWN_SEGMENTS = 500_000
 LONGEST_KNOWN = 200
 GROUP = 50  # segments encoded as one string; short strings are faster
 
@@ -42,13 +42,16 @@ class SegmentEncoder:
         self.tokenizer.add_special_tokens([AddedToken(CUT, normalized=False, special=True)])
         self.cut = self.tokenizer.token_to_id(CUT)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}  # what was known before the last clearing; still used ones move back
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         import numpy as np
 
         known = self.known
         parts = [SEGMENT.findall(text or "") for text in texts]
-        new = list({s for segments in parts for s in segments if s not in known})
+        unknown = {s for segments in parts for s in segments if s not in known}
+        known.update((s, self.older[s]) for s in unknown if s in self.older)
+        new = [s for s in unknown if s not in known]
         groups = [new[at : at + GROUP] for at in range(0, len(new), GROUP)]
         joined = [CUT.join(some) + CUT for some in groups]
         for some, found in zip(groups, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False), strict=True):
@@ -58,12 +61,11 @@ class SegmentEncoder:
                 known[s] = raw[begin:stop]
                 begin = stop + 4
         out = [b"".join([known[s] for s in segments]) for segments in parts]
+        for s in new:
+            if len(s) > LONGEST_KNOWN:
+                del known[s]
         if len(known) > KNOWN_SEGMENTS:
-            known.clear()
-        else:
-            for s in new:
-                if len(s) > LONGEST_KNOWN:
-                    del known[s]
+            self.known, self.older = {}, known
         return out
 
 

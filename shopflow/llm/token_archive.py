@@ -6,8 +6,8 @@ before any block of the bitmap, so the place of a continued id on the next level
 token, is found without decoding the ids before it.
 
 An archive is a Parquet dataset with a row per segment of whole documents, in ascending ``doc_id`` order:
-``shard`` (the writing partition), ``segment``, ``n_ids``, ``doc_ids``, ``doc_starts`` (places in the
-segment, with the end) and ``levels``.
+``shard`` (the writing partition), ``first`` (ids of the shard before the segment), ``n_ids``, ``doc_ids``,
+``doc_starts`` (places in the segment, with the end) and ``levels``.
 """
 
 from __future__ import annotations
@@ -28,11 +28,11 @@ SEGMENT_IDS = 1 << 20  # a segment is closed by the document that reaches this m
 
 LEVEL = pa.struct([("chunks", pa.binary()), ("more", pa.binary()), ("ranks", pa.binary())])
 ARCHIVE = pa.schema([
-    ("shard", pa.int32()), ("segment", pa.int32()), ("n_ids", pa.int64()),
+    ("shard", pa.int32()), ("first", pa.int64()), ("n_ids", pa.int64()),
     ("doc_ids", pa.list_(pa.int64())), ("doc_starts", pa.list_(pa.int64())), ("levels", pa.list_(LEVEL)),
 ])
 ARCHIVE_DDL = (
-    "shard int, segment int, n_ids bigint, doc_ids array<bigint>, doc_starts array<bigint>, "
+    "shard int, first bigint, n_ids bigint, doc_ids array<bigint>, doc_starts array<bigint>, "
     "levels array<struct<chunks: binary, more: binary, ranks: binary>>"
 )
 
@@ -91,14 +91,14 @@ def write_archive(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of, end = encoder(tokenizer_file), np.array([end_id], "<u4").tobytes()
-        shard, segment = TaskContext.get().partitionId(), 0
+        shard, first = TaskContext.get().partitionId(), 0
         doc_ids: list[int | None] = []
         held: list[bytes] = []
         starts = [0]
 
         def close() -> pa.RecordBatch:
             levels = build_levels(np.frombuffer(b"".join(held), "<u4"))
-            row = {"shard": shard, "segment": segment, "n_ids": starts[-1], "doc_ids": doc_ids,
+            row = {"shard": shard, "first": first, "n_ids": starts[-1], "doc_ids": doc_ids,
                    "doc_starts": starts, "levels": levels}
             return pa.RecordBatch.from_pylist([row], schema=ARCHIVE)
 
@@ -111,7 +111,7 @@ def write_archive(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
                     starts.append(starts[-1] + len(held[-1]) // 4)
                     if starts[-1] >= SEGMENT_IDS:
                         yield close()
-                        segment, doc_ids, held, starts = segment + 1, [], [], [0]
+                        first, doc_ids, held, starts = first + starts[-1], [], [], [0]
         if doc_ids:
             yield close()
 
@@ -134,21 +134,17 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
                     bounds = list(zip(places[at : at + 1000], places[at + 1 : at + 1001]))
                     yield pa.RecordBatch.from_arrays([
                         pa.array([one["shard"]] * len(bounds), pa.int32()),
-                        pa.array([one["segment"]] * len(bounds), pa.int32()),
                         pa.array(one["doc_ids"][at : at + 1000], pa.int64()),
-                        pa.array([a for a, _ in bounds], pa.int64()),
+                        pa.array([one["first"] + a for a, _ in bounds], pa.int64()),
                         pa.array([b - a for a, b in bounds], pa.int64()),
                         pa.array([read_range(one["levels"], a, b).astype("<u4").tobytes() for a, b in bounds], pa.binary()),
-                    ], names=["shard", "segment", "doc_id", "place", "n_tokens", "ids"])
+                    ], names=["shard", "doc_id", "place", "n_tokens", "ids"])
 
     stored = spark.read.schema(ARCHIVE_DDL).parquet(path)
-    # A row per segment of a million ids; sums within shards run in parallel, then over one row per shard.
-    in_shard = Window.partitionBy("shard").orderBy("segment")
-    within = stored.select("shard", "segment", "n_ids", (F.sum("n_ids").over(in_shard) - F.col("n_ids")).alias("inner"))
+    # One row per writing partition: a small table whatever the size of the corpus, so it is broadcast.
     shards = stored.groupBy("shard").agg(F.sum("n_ids").alias("total"))
-    shards = shards.select("shard", (F.sum("total").over(Window.orderBy("shard")) - F.col("total")).alias("outer"))
-    firsts = within.join(shards, "shard").select("shard", "segment", (F.col("inner") + F.col("outer")).alias("first"))
-    found = stored.mapInArrow(decode, "shard int, segment int, doc_id bigint, place bigint, n_tokens bigint, ids binary")
-    return found.join(firsts, ["shard", "segment"]).select(
-        "doc_id", (F.col("first") + F.col("place")).alias("start"), "n_tokens", "ids"
+    shards = shards.select("shard", (F.sum("total").over(Window.orderBy("shard")) - F.col("total")).alias("before"))
+    found = stored.mapInArrow(decode, "shard int, doc_id bigint, place bigint, n_tokens bigint, ids binary")
+    return found.join(F.broadcast(shards), "shard").select(
+        "doc_id", (F.col("before") + F.col("place")).alias("start"), "n_tokens", "ids"
     )

@@ -69,6 +69,7 @@ class TokenTransducer:
         self.edges: dict[tuple[bytes, bool], list[tuple[bytes, int]]] = {}
         self.fits: dict[tuple[bytes, bytes], bool] = {}
         self.known: dict[str, int] = {}
+        self.older: dict[str, int] = {}
         self.reset()
 
     def reset(self) -> None:
@@ -139,12 +140,14 @@ class TokenTransducer:
         for s in segments:
             n = known.get(s)
             if n is None:
-                n = self.count_segment(s)
+                n = self.older.get(s)
+                if n is None:
+                    n = self.count_segment(s)
                 if len(s) <= LONGEST_KNOWN:
                     known[s] = n
             total += n
         if len(known) > KNOWN_SEGMENTS:
-            known.clear()
+            self.known, self.older = {}, known
         return total
 
     def chunk_map(self, chunk: str) -> ChunkMap:
