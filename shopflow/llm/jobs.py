@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm import packing, token_archive, token_counts
+from shopflow.llm import line_dedup, packing, token_archive, token_counts, toxicity
 from shopflow.llm.segments import tokenizer_path
 from shopflow.session import fresh_dir
 
@@ -40,3 +40,27 @@ def document_token_counts(spark: SparkSession, base_dir: str, limit: int = 512)
         "n_tokens",
         (F.col("n_tokens") > limit).alias("over_limit"),
     )
+
+
+def is_held_out(doc_id: str = "doc_id"):
+    """A fifth of the documents, by id, never used to learn from labels."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
+
+
+def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity score of each document from a lexicon learned on labels outside the held-out fifth."""
+    docs = documents(spark, base_dir).select("doc_id", "text")
+    labels = spark.read.parquet(f"{base_dir}/labels.parquet").where(~is_held_out())
+    scored = toxicity.with_toxicity(docs, toxicity.fit(docs, labels), "score")
+    return scored.select(
+        "doc_id", F.coalesce(is_held_out(), F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines that each document loses because an earlier document has them, and a digest of what stays."""
+    docs = documents(spark, base_dir).select("doc_id", "text")
+    kept = line_dedup.drop_repeated_lines(docs, min_chars=10)
+    return kept.select(
+        "doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
+    )
