@@ -19,7 +19,7 @@ SEGMENT = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 # Bounds of a worker's memory: remembered segments, and the longest one remembered.
 KNOWN_SEGMENTS = 500_000
 LONGEST_KNOWN = 200
-GROUP = 50  # segments encoded as one string; short strings are faster
+GROUP = 20  # segments encoded as one string; short strings are faster
 
 # Put between segments to encode many in one call. No segment holds a character followed by a space, so
 # none can hold it.
@@ -45,28 +45,35 @@ class SegmentEncoder:
         self.older: dict[str, bytes] = {}  # what was known before the last clearing; still used ones move back
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
+        known, older = self.known, self.older
+        out, gaps, fresh = [], [], {}
+        for text in texts:
+            segments = SEGMENT.findall(text or "")
+            ids = list(map(known.get, segments))
+            gaps.append(missing := [(i, segments[i]) for i, found in enumerate(ids) if found is None])
+            fresh.update((s, older.get(s)) for _, s in missing)
+            out.append(ids)
+        self.encode_new([s for s, found in fresh.items() if found is None], fresh)
+        for ids, missing in zip(out, gaps, strict=True):
+            for i, s in missing:
+                ids[i] = fresh[s]
+        known.update((s, ids) for s, ids in fresh.items() if len(s) <= LONGEST_KNOWN)
+        if len(known) > KNOWN_SEGMENTS:
+            self.known, self.older = {}, known
+        return [b"".join(ids) for ids in out]
+
+    def encode_new(self, segments: list[str], into: dict[str, bytes]) -> None:
+        """Encode distinct ``segments``, many in one string, and put their ids ``into`` the mapping."""
         import numpy as np
 
-        known = self.known
-        parts = [SEGMENT.findall(text or "") for text in texts]
-        unknown = {s for segments in parts for s in segments if s not in known}
-        known.update((s, self.older[s]) for s in unknown if s in self.older)
-        new = [s for s in unknown if s not in known]
-        groups = [new[at : at + GROUP] for at in range(0, len(new), GROUP)]
+        groups = [segments[at : at + GROUP] for at in range(0, len(segments), GROUP)]
         joined = [CUT.join(some) + CUT for some in groups]
         for some, found in zip(groups, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False), strict=True):
             ids = np.array(found.ids, "<u4")
             raw, begin = ids.tobytes(), 0
             for s, stop in zip(some, (np.flatnonzero(ids == self.cut) * 4).tolist(), strict=True):
-                known[s] = raw[begin:stop]
+                into[s] = raw[begin:stop]
                 begin = stop + 4
-        out = [b"".join([known[s] for s in segments]) for segments in parts]
-        for s in new:
-            if len(s) > LONGEST_KNOWN:
-                del known[s]
-        if len(known) > KNOWN_SEGMENTS:
-            self.known, self.older = {}, known
-        return out
 
 
 @functools.lru_cache(maxsize=4)
