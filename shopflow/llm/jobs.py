@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm import line_dedup, packing, token_archive, token_counts, toxicity
+from shopflow.llm import decontamination, fingerprints, line_dedup, packing, similarity_join, token_archive, token_counts, toxicity
 from shopflow.llm.segments import tokenizer_path
 from shopflow.session import fresh_dir
 
@@ -64,3 +64,31 @@ def repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return kept.select(
         "doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
     )
+
+
+def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document's group of documents with at least three quarters of their word shingles in common."""
+    return similarity_join.similar_groups(documents(spark, base_dir), percent=75)
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents that hold passages of the benchmark, with the items they hold."""
+    return decontamination.benchmark_leaks(documents(spark, base_dir), spark.read.parquet(f"{base_dir}/benchmark.parquet"))
+
+
+def fingerprint_sensitivity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How fingerprints follow an edit: each text against itself with its second half from the next document."""
+    docs = documents(spark, base_dir).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    docs = fingerprints.with_next(fingerprints.with_fingerprint(docs, "text", "marks"), ["text", "marks"])
+    n, half = F.length("text"), F.floor(F.length("text") / 2).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), n - half), F.substring("next_text", F.lit(1), half))
+    docs = fingerprints.with_fingerprint(docs.withColumn("edited", edited), "edited", "edited_marks")
+    return docs.select(
+        "doc_id",
+        n.cast("bigint").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        fingerprints.as_text("marks").alias("fingerprint"),
+        fingerprints.as_text("edited_marks").alias("edited_fingerprint"),
+        fingerprints.likeness("marks", "edited_marks").alias("near_edited"),
+        fingerprints.likeness("marks", "next_marks").alias("near_next"),
+    )
