@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import string
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -23,10 +24,11 @@ PASSAGE_WORDS = 48
 STEP_WORDS = 24
 RANK = 256
 COMMON_SHARE = 0.05  # words in a larger share of documents say nothing about an item
-MIN_COSINE = 0.45
+MIN_COSINE = 0.4
 MIN_COVERED = 0.7  # of an item's words, in order
 MIN_COVERED_WITH_ANSWER = 0.55
 SLICES = 64
+TEXTS_AT_ONCE, PASSAGES_AT_ONCE = 500, 2000  # bound the memory of a task
 MAX_ITEMS = 100_000  # items are held by every task
 
 # ASCII capitals to small letters, ASCII punctuation to spaces.
@@ -87,16 +89,32 @@ def document_shares(docs: DataFrame, vocabulary: set[bytes]) -> tuple[int, dict[
     return found.pop(b"", 0), found
 
 
-def passages(text: str | None, number: dict[bytes, int]) -> Iterator[tuple[int, np.ndarray]]:
-    """Start of each passage that has any of the numbered words, and those words, distinct."""
-    found = [(i, number[w]) for i, w in enumerate(words_of(text)) if w in number]
-    if found:
-        at, word = np.array(found).T
-        for step in np.unique(np.concatenate([at // STEP_WORDS, np.maximum(at // STEP_WORDS - 1, 0)])).tolist():
-            start = step * STEP_WORDS
-            low, high = np.searchsorted(at, (start, start + PASSAGE_WORDS))
-            if low < high:
-                yield start, np.unique(word[low:high])
+class Passages(NamedTuple):
+    """Passages that hold at least ``least`` numbered words: their text, start and words (``words[ends[i - 1]:ends[i]]``)."""
+
+    text: np.ndarray
+    start: np.ndarray
+    ends: np.ndarray
+    words: np.ndarray
+
+
+def passages(texts: Iterable[str | None], number: dict[bytes, int], least: int) -> Passages:
+    """All passages of ``texts``, ``PASSAGE_WORDS`` long and ``STEP_WORDS`` apart, with their distinct numbered words."""
+    found = [(t, i, number[w]) for t, text in enumerate(texts) for i, w in enumerate(words_of(text)) if w in number]
+    text, at, word = np.array(found, np.int64).reshape(-1, 3).T
+    step = at // STEP_WORDS
+    # A word is in the passage that begins at its step and in the one before.
+    rows = np.unique(np.column_stack([np.tile(text, 2), np.concatenate([step, np.maximum(step - 1, 0)]), np.tile(word, 2)]), axis=0)
+    new = np.flatnonzero(np.concatenate([[True], (rows[1:, :2] != rows[:-1, :2]).any(axis=1)])) if len(rows) else np.array([], np.int64)
+    sizes = np.diff(np.concatenate([new, [len(rows)]]))
+    kept = sizes >= least
+    return Passages(rows[new[kept], 0], rows[new[kept], 1] * STEP_WORDS, np.cumsum(sizes[kept]), rows[np.repeat(kept, sizes), 2])
+
+
+def summed(found: Passages, low: int, high: int, vectors: np.ndarray) -> np.ndarray:
+    """For each passage from ``low`` to ``high`` the sum of its words' ``vectors``."""
+    first = found.ends[low - 1] if low else 0
+    return np.add.reduceat(vectors[found.words[first : found.ends[high - 1]]], np.concatenate([[first], found.ends[low : high - 1]]) - first)
 
 
 def latent_space(docs: DataFrame, number: dict[bytes, int], weight: np.ndarray, items: np.ndarray) -> np.ndarray:
@@ -105,13 +123,24 @@ def latent_space(docs: DataFrame, number: dict[bytes, int], weight: np.ndarray,
     start = (items.T @ mix).astype(np.float32)
     height = -(-len(weight) // SLICES)
 
+    weighted = start * weight[:, None]
+
     def spread(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros((height * SLICES, start.shape[1]), np.float32)
         for frame in frames:
-            for text in frame["text"]:
-                for _, words in passages(text, number):
-                    if len(words) > 1:  # a single word only scales its own direction
-                        total[words] += np.outer(weight[words], weight[words] @ start[words])
+            for at in range(0, len(frame), TEXTS_AT_ONCE):
+                # A single word only scales its own direction.
+                found = passages(frame["text"].iloc[at : at + TEXTS_AT_ONCE], number, 2)
+                for low in range(0, len(found.ends), PASSAGES_AT_ONCE):
+                    high = min(low + PASSAGES_AT_ONCE, len(found.ends))
+                    first = found.ends[low - 1] if low else 0
+                    words = found.words[first : found.ends[high - 1]]
+                    sizes = np.diff(np.concatenate([[first], found.ends[low:high]]))
+                    order = np.argsort(words, kind="stable")
+                    begins = np.flatnonzero(np.concatenate([[True], np.diff(words[order]) > 0]))
+                    points = summed(found, low, high, weighted)[np.repeat(np.arange(high - low), sizes)[order]]
+                    own = words[order][begins]
+                    total[own] += np.add.reduceat(points, begins) * weight[own][:, None]
         used = [i for i in range(SLICES) if total[i * height : (i + 1) * height].any()]
         values = [total[i * height : (i + 1) * height].tobytes() for i in used]
         yield pd.DataFrame({"slice": used, "part": TaskContext.get().partitionId() % 64, "sums": values})
@@ -154,32 +183,34 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     basis = latent_space(docs, number, weight, vectors)
     latent = vectors @ basis
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-    shared = docs.sparkSession.sparkContext.broadcast((items, number, basis * weight[:, None], latent))
+    # Words of an item that a passage needs at least for the cosine: all may have the largest weight.
+    least = max(1, int(np.ceil(MIN_COSINE**2 * float((vectors**2).sum(axis=1).min() / weight.max() ** 2))))
+    shared = docs.sparkSession.sparkContext.broadcast((items, number, basis * weight[:, None], latent, weight**2))
 
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        items, number, places, latent = shared.value
+        items, number, places, latent, squares = shared.value
         for frame in frames:
-            rows = []
-            for doc_id, text in zip(frame["doc_id"], frame["text"], strict=True):
-                found = list(passages(text, number))
-                if not found:
-                    continue
-                best: dict[int, tuple[float, int]] = {}
-                words = None
-                for at in range(0, len(found), 1000):
-                    some = found[at : at + 1000]
-                    points = np.array([places[own].sum(axis=0) for _, own in some])
-                    points /= np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1e-9)
-                    for i, j in zip(*np.nonzero(points @ latent.T >= MIN_COSINE), strict=True):
-                        item_id, wanted, answer = items[j]
-                        words = words or words_of(text)
-                        start = max(0, some[i][0] - len(wanted))
-                        near = words[start : some[i][0] + PASSAGE_WORDS + len(wanted)]
+            best: dict[tuple[int, int], tuple[float, int]] = {}
+            for at in range(0, len(frame), TEXTS_AT_ONCE):
+                texts = frame["text"].iloc[at : at + TEXTS_AT_ONCE]
+                found = passages(texts, number, least)
+                words: dict[int, list[bytes]] = {}
+                for low in range(0, len(found.ends), PASSAGES_AT_ONCE):
+                    high = min(low + PASSAGES_AT_ONCE, len(found.ends))
+                    norms = np.sqrt(summed(found, low, high, squares))
+                    cosines = summed(found, low, high, places) @ latent.T
+                    for i, j in zip(*np.nonzero(cosines >= MIN_COSINE * norms[:, None]), strict=True):
+                        text, (item_id, wanted, answer) = int(found.text[low + i]), items[j]
+                        if text not in words:
+                            words[text] = words_of(texts.iloc[text])
+                        start = max(0, int(found.start[low + i]) - len(wanted))
+                        near = words[text][start : start + PASSAGE_WORDS + 2 * len(wanted)]
                         covered = common_words(wanted, near) / len(wanted)
                         answered = covered >= MIN_COVERED_WITH_ANSWER and answer and common_words(answer, near) == len(answer)
-                        if (covered >= MIN_COVERED or answered) and covered > best.get(item_id, (0,))[0]:
-                            best[item_id] = covered, start
-                rows += [(doc_id, item_id, covered, start) for item_id, (covered, start) in best.items()]
+                        if (covered >= MIN_COVERED or answered) and covered > best.get((at + text, item_id), (0,))[0]:
+                            best[at + text, item_id] = covered, start
+            ids = frame["doc_id"]
+            rows = [(ids.iloc[text], item_id, covered, start) for (text, item_id), (covered, start) in best.items()]
             yield pd.DataFrame(rows, columns=["doc_id", "item_id", "covered", "position"])
 
     return docs.select("doc_id", "text").mapInPandas(search, schema)
