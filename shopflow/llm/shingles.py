@@ -8,7 +8,7 @@ import numpy as np
 import xxhash
 
 SHINGLE_WORDS = 5
-KNOWN_WORDS = 1_000_000  # hashed words a worker remembers
+KNOWN_WORDS = 300_000  # hashed words a worker remembers
 
 # Odd multipliers that tell a shingle's words apart by their place.
 PLACES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD], np.uint64)

@@ -25,11 +25,11 @@ from pyspark.sql import functions as F
 
 from shopflow.llm.components import components
 from shopflow.llm.shingles import shingle_set
-from shopflow.session import fresh_dir
+from shopflow.session import fresh_dir, materialize
 
 SKETCH_BITS, SKETCH_SLICES = 20, 64  # counters of shingle frequency: 4 MB, whatever the corpus
 HOT_ROWS = 20_000  # documents around one shingle per task
-SPREAD = 256  # hash ranges whose counts bound an overlap
+SPREAD = 128  # hash ranges whose counts bound an overlap
 PIVOTS = 8
 
 NODES_DDL = "doc_id bigint, same_as bigint, n int, spread binary, prefix array<struct<shingle: bigint, parts: int>>"
@@ -91,44 +91,60 @@ def prefixes(docs: DataFrame, frequencies: np.ndarray, percent: int) -> DataFram
                     times = common[(found >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)]
                     order = np.lexsort((found, times))[: prefix_length(len(found), percent)]
                     prefix = [{"shingle": s, "parts": 1 + t // HOT_ROWS} for s, t in zip(found[order].view(np.int64).tolist(), times[order].tolist(), strict=True)]
-                rows.append((doc_id, first, len(found), np.minimum(spread, 65535).astype("<u2").tobytes(), prefix))
+                rows.append((doc_id, first, len(found), np.minimum(spread, 255).astype(np.uint8).tobytes(), prefix))
             yield pd.DataFrame(rows, columns=["doc_id", "same_as", "n", "spread", "prefix"])
 
     return docs.select("doc_id", "text").mapInPandas(cut, NODES_DDL)
 
 
-def linked_pairs(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) whose shingle sets overlap enough; each is compared once."""
-    bounds = nodes.select("doc_id", "n", "spread")
-
-    @F.pandas_udf("boolean")
-    def possible(n_a: pd.Series, n_b: pd.Series, spread_a: pd.Series, spread_b: pd.Series) -> pd.Series:
-        if not len(n_a):
-            return pd.Series([], dtype=bool)
-        a, b = (np.frombuffer(b"".join(s), "<u2").reshape(len(s), SPREAD) for s in (spread_a, spread_b))
-        most = np.where((a == 65535) & (b == 65535), 1 << 40, np.minimum(a, b)).sum(axis=1, dtype=np.int64)
-        most = np.minimum(most, np.minimum(n_a, n_b))
-        return pd.Series(100 * most >= percent * (n_a.to_numpy(np.int64) + n_b.to_numpy(np.int64) - most))
-
-    sized = pairs.join(bounds.toDF("a", "n_a", "spread_a"), "a").join(bounds.toDF("b", "n_b", "spread_b"), "b")
-    sized = sized.where((100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")))
-    path = fresh_dir(docs.sparkSession, "similarity-pairs")
-    sized.where(possible("n_a", "n_b", "spread_a", "spread_b")).select("a", "b").write.parquet(path)
-    left = docs.sparkSession.read.schema("a bigint, b bigint").parquet(path)
-
-    def to_sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "shingles": [shingle_set(t).view(np.int64) for t in frame["text"]]})
-
-    wanted = left.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInPandas(to_sets, "doc_id bigint, shingles array<bigint>")
-    path = fresh_dir(docs.sparkSession, "similarity-sets")
-    sets.write.parquet(path)
-    sets = docs.sparkSession.read.schema("doc_id bigint, shingles array<bigint>").parquet(path)
-    both = left.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    union = F.size("set_a") + F.size("set_b") - shared
-    return both.where(100 * shared.cast("bigint") >= percent * union.cast("bigint")).select("a", "b")
+class PairCheck:
+    """Finds which pairs of documents overlap enough. Shingle sets are stored once, when a pair first needs them."""
+
+    def __init__(self, docs: DataFrame, nodes: DataFrame, percent: int):
+        self.docs, self.bounds, self.percent = docs, nodes.select("doc_id", "n", "spread"), percent
+        self.spark = docs.sparkSession
+        self.path = fresh_dir(self.spark, "similarity-sets")
+        self.sets: DataFrame | None = None
+
+    def may_overlap(self, pairs: DataFrame) -> DataFrame:
+        """The pairs whose sizes and spreads allow a large enough overlap, stored."""
+        percent = self.percent
+
+        @F.pandas_udf("boolean")
+        def possible(n_a: pd.Series, n_b: pd.Series, spread_a: pd.Series, spread_b: pd.Series) -> pd.Series:
+            a, b = (np.frombuffer(b"".join(s), np.uint8).reshape(len(s), SPREAD) for s in (spread_a, spread_b))
+            most = np.where((a == 255) & (b == 255), 1 << 40, np.minimum(a, b)).sum(axis=1, dtype=np.int64)
+            most = np.minimum(most, np.minimum(n_a, n_b))
+            return pd.Series(100 * most >= percent * (n_a.to_numpy(np.int64) + n_b.to_numpy(np.int64) - most))
+
+        sized = pairs.join(self.bounds.toDF("a", "n_a", "spread_a"), "a").join(self.bounds.toDF("b", "n_b", "spread_b"), "b")
+        sized = sized.where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+        path = fresh_dir(self.spark, "similarity-pairs")
+        sized.where(possible("n_a", "n_b", "spread_a", "spread_b")).select("a", "b").write.parquet(path)
+        return self.spark.read.schema("a bigint, b bigint").parquet(path)
+
+    def store_sets(self, pairs: DataFrame) -> None:
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        if self.sets is not None:
+            wanted = materialize(wanted.join(self.sets.select("doc_id"), "doc_id", "left_anti"))
+            if wanted.isEmpty():
+                return
+
+        def to_sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for frame in frames:
+                yield pd.DataFrame({"doc_id": frame["doc_id"], "shingles": [shingle_set(t).view(np.int64) for t in frame["text"]]})
+
+        ddl = "doc_id bigint, shingles array<bigint>"
+        self.docs.join(wanted, "doc_id", "left_semi").mapInPandas(to_sets, ddl).write.mode("append").parquet(self.path)
+        self.sets = self.spark.read.schema(ddl).parquet(self.path)
+
+    def linked(self, pairs: DataFrame) -> DataFrame:
+        """The ``pairs`` (``a``, ``b``) whose sets overlap enough."""
+        left = self.may_overlap(pairs)
+        self.store_sets(left)
+        both = left.join(self.sets.toDF("a", "set_a"), "a").join(self.sets.toDF("b", "set_b"), "b")
+        shared = F.size(F.array_intersect("set_a", "set_b")).cast("bigint")
+        return both.where(100 * shared >= self.percent * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b")
 
 
 def similar_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -161,12 +177,13 @@ def similar_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     same = nodes.where("same_as <> doc_id").select(F.col("doc_id").alias("a"), F.col("same_as").alias("b"))
     path = fresh_dir(spark, "similarity-links")
     links = lambda: spark.read.schema("a bigint, b bigint").parquet(path)
-    same.union(linked_pairs(stars, nodes, keyed, percent)).write.parquet(path)
+    check = PairCheck(keyed, nodes, percent)
+    same.union(check.linked(stars)).write.parquet(path)
     for pairs in (several_pivots, all_between_components):
         groups = components(links())
         placed = shared.select("shingle", "doc_id").join(groups, F.col("doc_id") == F.col("node"), "left")
         placed = placed.select("shingle", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-        linked_pairs(pairs(placed), nodes, keyed, percent).write.mode("append").parquet(path)
+        check.linked(pairs(placed)).write.mode("append").parquet(path)
     groups = components(links())
     out = nodes.join(groups, nodes["doc_id"] == groups["node"], "left").select(
         "doc_id", F.col("n").cast("bigint").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
