@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm import decontamination, fingerprints, line_dedup, packing, similarity_join, token_archive, token_counts, toxicity
+from shopflow.llm import (
+    decontamination,
+    fingerprints,
+    line_dedup,
+    packing,
+    private_data,
+    similarity_join,
+    token_archive,
+    token_counts,
+    toxicity,
+)
 from shopflow.llm.segments import tokenizer_path
 from shopflow.session import fresh_dir
 
@@ -92,3 +102,20 @@ def fingerprint_sensitivity(spark: SparkSession, base_dir: str) -> DataFrame:
         fingerprints.likeness("marks", "edited_marks").alias("near_edited"),
         fingerprints.likeness("marks", "next_marks").alias("near_next"),
     )
+
+
+def documents_with_private_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personal data in each document: counts and places of the fixed patterns, and all spans found."""
+    found = private_data.find_private_data(documents(spark, base_dir).select("doc_id", "text"))
+    kinds = F.array(*[F.lit(kind) for kind in (*private_data.PATTERNS, "other")])
+    place = lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"], s["end"])
+    bare = lambda spans: F.transform(spans, lambda s: F.struct(s["start"], s["kind"], s["end"]))
+    counts = [
+        F.size(private_data.of_kind("base", number)).cast("bigint").alias(f"n_{kind}")
+        for number, kind in enumerate(private_data.PATTERNS)
+    ]
+    return found.select(
+        "doc_id", *counts,
+        F.sha2(F.array_join(F.transform("base", place), ","), 256).alias("base_sha256"),
+        F.array_join(F.transform(F.sort_array(F.concat(bare("base"), bare("added"))), place), ",").alias("spans"),
+    )

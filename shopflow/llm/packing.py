@@ -229,4 +229,5 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, e
     """
     path = fresh_dir(docs.sparkSession, "packing")
     cut_into_pieces(docs, tokenizer_file, capacity, end_id).write.parquet(path)
-    return place_pieces(docs.sparkSession.read.schema(PIECES_DDL).parquet(path), capacity)
+    placed = place_pieces(docs.sparkSession.read.schema(PIECES_DDL).parquet(path), capacity)
+    return placed.select("doc_id", "piece", "start", "length", "ids", "sequence_id", "offset")
