@@ -56,17 +56,15 @@ def link_conversations(messages: DataFrame) -> DataFrame:
     or ``turn`` are threads of their own.
     """
     links = materialize(reply_links(messages.where("conv_id is not null and turn is not null")))
-    roots = links.select("conv_id", "turn", F.col("parent_turn").alias("to"), F.lit(1).alias("depth"))
-    while True:  # each round doubles the distance that is covered
-        onward = roots.select("conv_id", F.col("turn").alias("to"), F.col("to").alias("next"), F.col("depth").alias("more"))
-        roots = materialize(
-            roots.join(onward, ["conv_id", "to"], "left").select(
-                "conv_id", "turn", F.coalesce("next", "to").alias("to"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("next").isNotNull().alias("moved")
-            )
+    roots = links.select("conv_id", "turn", F.col("parent_turn").alias("to"), F.lit(1).alias("depth"), F.lit(True).alias("open"))
+    while True:  # each round doubles the distance that is covered; messages that have their thread's first rest
+        onward = roots.select("conv_id", F.col("turn").alias("to"), F.col("to").alias("next"), F.col("depth").alias("more"), F.col("open").alias("on"))
+        moved = roots.where("open").drop("open").join(onward, ["conv_id", "to"], "left").select(
+            "conv_id", "turn", F.coalesce("next", "to").alias("to"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.coalesce("on", F.lit(False)).alias("open")
         )
-        if roots.where("moved").isEmpty():
+        roots = materialize(roots.where("not open").union(moved))
+        if roots.where("open").isEmpty():
             break
-        roots = roots.drop("moved")
     own = F.filter(F.split("text", "\n", -1), lambda line: ~line.rlike(QUOTE))
     threads = links.join(roots.select("conv_id", "turn", "to", "depth"), ["conv_id", "turn"])
     return messages.join(threads, ["conv_id", "turn"], "left").select(
