@@ -103,12 +103,15 @@ def passages(texts: Iterable[str | None], number: dict[bytes, int], least: int)
     found = [(t, i, number[w]) for t, text in enumerate(texts) for i, w in enumerate(words_of(text)) if w in number]
     text, at, word = np.array(found, np.int64).reshape(-1, 3).T
     step = at // STEP_WORDS
-    # A word is in the passage that begins at its step and in the one before.
-    rows = np.unique(np.column_stack([np.tile(text, 2), np.concatenate([step, np.maximum(step - 1, 0)]), np.tile(word, 2)]), axis=0)
-    new = np.flatnonzero(np.concatenate([[True], (rows[1:, :2] != rows[:-1, :2]).any(axis=1)])) if len(rows) else np.array([], np.int64)
-    sizes = np.diff(np.concatenate([new, [len(rows)]]))
+    # A word is in the passage that begins at its step and in the one before. Sorted keys put passages together.
+    steps, size = int(step.max(initial=0)) + 1, len(number)
+    passage = np.concatenate([text * steps + step, text * steps + np.maximum(step - 1, 0)])
+    passage, words = np.divmod(np.unique(passage * size + np.tile(word, 2)), size)
+    new = np.flatnonzero(np.diff(passage, prepend=-1))
+    sizes = np.diff(new, append=len(passage))
     kept = sizes >= least
-    return Passages(rows[new[kept], 0], rows[new[kept], 1] * STEP_WORDS, np.cumsum(sizes[kept]), rows[np.repeat(kept, sizes), 2])
+    text, step = np.divmod(passage[new[kept]], steps)
+    return Passages(text, step * STEP_WORDS, np.cumsum(sizes[kept]), words[np.repeat(kept, sizes)])
 
 
 def summed(found: Passages, low: int, high: int, vectors: np.ndarray) -> np.ndarray:
