@@ -31,8 +31,9 @@ SKETCH_BITS, SKETCH_SLICES = 20, 64  # counters of shingle frequency: 4 MB, what
 HOT_ROWS = 20_000  # documents around one shingle per task
 SPREAD = 128  # hash ranges whose counts bound an overlap
 PIVOTS = 8
+TEXTS_AT_ONCE = 500  # bounds the memory of a task
 
-NODES_DDL = "doc_id bigint, same_as bigint, n int, spread binary, prefix array<struct<shingle: bigint, parts: int>>"
+NODES_DDL = "doc_id bigint, same_as bigint, n int, spread binary, prefix array<bigint>, parts array<int>"
 
 
 def prefix_length(n: int, percent: int) -> int:
@@ -79,20 +80,21 @@ def prefixes(docs: DataFrame, frequencies: np.ndarray, percent: int) -> DataFram
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         common, seen = shared.value, {}
+
+        def row(doc_id: int, text: str | None) -> tuple:
+            found = shingle_set(text)
+            first = seen.setdefault((hash(found.tobytes()), len(found)), doc_id) if len(found) else doc_id
+            spread = np.minimum(np.bincount((found & np.uint64(SPREAD - 1)).astype(np.int64), minlength=SPREAD), 255)
+            if first != doc_id:
+                return doc_id, first, len(found), spread.astype(np.uint8).tobytes(), [], []
+            times = common[(found >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)]
+            order = np.lexsort((found, times))[: prefix_length(len(found), percent)]
+            return doc_id, first, len(found), spread.astype(np.uint8).tobytes(), found[order].view(np.int64), (1 + times[order] // HOT_ROWS).astype(np.int32)
+
         for frame in frames:
-            rows = []
-            for doc_id, text in zip(frame["doc_id"], frame["text"], strict=True):
-                found = shingle_set(text)
-                key = hash(found.tobytes()), len(found)
-                first = seen.setdefault(key, doc_id) if len(found) else doc_id
-                spread = np.bincount((found & np.uint64(SPREAD - 1)).astype(np.int64), minlength=SPREAD)
-                prefix = []
-                if first == doc_id and len(found):
-                    times = common[(found >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)]
-                    order = np.lexsort((found, times))[: prefix_length(len(found), percent)]
-                    prefix = [{"shingle": s, "parts": 1 + t // HOT_ROWS} for s, t in zip(found[order].view(np.int64).tolist(), times[order].tolist(), strict=True)]
-                rows.append((doc_id, first, len(found), np.minimum(spread, 255).astype(np.uint8).tobytes(), prefix))
-            yield pd.DataFrame(rows, columns=["doc_id", "same_as", "n", "spread", "prefix"])
+            for at in range(0, len(frame), TEXTS_AT_ONCE):
+                rows = [row(doc_id, text) for doc_id, text in frame.iloc[at : at + TEXTS_AT_ONCE].itertuples(index=False)]
+                yield pd.DataFrame(rows, columns=["doc_id", "same_as", "n", "spread", "prefix", "parts"])
 
     return docs.select("doc_id", "text").mapInPandas(cut, NODES_DDL)
 
@@ -132,7 +134,9 @@ class PairCheck:
 
         def to_sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for frame in frames:
-                yield pd.DataFrame({"doc_id": frame["doc_id"], "shingles": [shingle_set(t).view(np.int64) for t in frame["text"]]})
+                for at in range(0, len(frame), TEXTS_AT_ONCE):
+                    some = frame.iloc[at : at + TEXTS_AT_ONCE]
+                    yield pd.DataFrame({"doc_id": some["doc_id"], "shingles": [shingle_set(t).view(np.int64) for t in some["text"]]})
 
         ddl = "doc_id bigint, shingles array<bigint>"
         self.docs.join(wanted, "doc_id", "left_semi").mapInPandas(to_sets, ddl).write.mode("append").parquet(self.path)
@@ -163,7 +167,7 @@ def similar_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     nodes = spark.read.schema(NODES_DDL).parquet(path)
 
     # Around a very common shingle, documents are dealt to several tasks; the first of each meet again.
-    near = nodes.select("doc_id", F.explode("prefix").alias("p")).select("doc_id", "p.shingle", "p.parts")
+    near = nodes.select("doc_id", F.explode(F.arrays_zip(F.col("prefix").alias("shingle"), "parts")).alias("p")).select("doc_id", "p.shingle", "p.parts")
     near = near.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")))
     by_part = Window.partitionBy("shingle", "part").orderBy("doc_id")
     met = near.select("shingle", "parts", "doc_id", F.first("doc_id").over(by_part).alias("pivot"), F.lead("doc_id").over(by_part).alias("next"))
