@@ -1,7 +1,7 @@
 """Approximate and sampled views for cheap dashboards over very large logs.
 
-* Distinct counts use HyperLogLog++ (``approx_count_distinct``): each task
-  keeps a fixed-size sketch, so the shuffle carries sketches, not users.
+* Distinct counts use HyperLogLog sketches that are exact for small groups:
+  each task keeps a bounded sketch, so the shuffle carries sketches, not users.
 * Heavy hitters use mergeable Misra-Gries summaries (Misra and Gries,
   1982; Agarwal et al., 2012): every task keeps at most ``2 * counters``
   items, so the shuffle size does not grow with the number of items.
@@ -18,27 +18,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.operators.traffic import with_calendar
-from shopflow.schema import BEHAVIORS
 
 
-def approx_distinct_users(rows: DataFrame, by: tuple[str, ...], rsd: float = 0.01) -> DataFrame:
-    """``<by>, estimate``: HyperLogLog++ estimate of distinct users per group.
+def approx_distinct_users(rows: DataFrame, by: tuple[str, ...], lg_k: int = 14) -> DataFrame:
+    """``<by>, estimate``: HyperLogLog estimate of distinct users per group.
 
-    ``rsd`` is the relative standard deviation; with 0.01 an error above 5%
-    is a five-sigma event. Accepts valid rows with copies.
+    A sketch has ``2 ** lg_k`` registers; with 14 the relative standard
+    deviation is under 1%. Accepts valid rows with copies.
     """
     df = with_calendar(rows) if any(c not in rows.columns for c in by) else rows
-    return df.groupBy(*by).agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("estimate"))
+    return df.groupBy(*by).agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).cast("double").alias("estimate"))
 
 
-def approx_daily_active_users(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_daily_active_users(rows: DataFrame, lg_k: int = 14) -> DataFrame:
     """``event_date, dau_estimate``."""
-    return approx_distinct_users(rows, ("event_date",), rsd).withColumnRenamed("estimate", "dau_estimate")
+    return approx_distinct_users(rows, ("event_date",), lg_k).withColumnRenamed("estimate", "dau_estimate")
 
 
-def approx_category_reach(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_category_reach(rows: DataFrame, lg_k: int = 14) -> DataFrame:
     """``category_id, users_estimate``."""
-    return approx_distinct_users(rows, ("category_id",), rsd).withColumnRenamed(
+    return approx_distinct_users(rows, ("category_id",), lg_k).withColumnRenamed(
         "estimate", "users_estimate"
     )
 
@@ -112,6 +111,3 @@ def sample_users(rows: DataFrame, fraction: float = 0.1, salt: int = 0) -> DataF
     scale = 1_000_000
     bucket = F.pmod(F.xxhash64(F.col("user_id"), F.lit(salt)), F.lit(scale))
     return rows.where(bucket < F.lit(int(round(fraction * scale))))
-
-
-KNOWN_BEHAVIORS = ("all",) + BEHAVIORS

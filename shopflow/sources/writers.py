@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by: str | list[str]) -> None:
+def write_partitioned(
+    df: DataFrame, path: str, partition_by: str | list[str], whole_table: bool = False
+) -> None:
     """Write ``df`` as Parquet partitioned by ``partition_by``.
 
     Only partitions present in ``df`` are replaced (dynamic partition
     overwrite), so a rerun or a later delivery rewrites what it touches and
-    leaves every other partition alone.
+    leaves every other partition alone. With ``whole_table`` the table is
+    replaced, so partitions that ``df`` no longer has go too.
 
     Rows are rebalanced on the partition columns before the write. Writing
     straight from upstream tasks would leave every task with a file for each
@@ -25,7 +28,7 @@ def write_partitioned(df: DataFrame, path: str, partition_by: str | list[str]) -
     (
         df.hint("rebalance", *cols)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if whole_table else "dynamic")
         .partitionBy(*cols)
         .parquet(path)
     )
