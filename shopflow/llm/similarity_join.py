@@ -29,7 +29,7 @@ from shopflow.session import fresh_dir, materialize
 
 SKETCH_BITS, SKETCH_SLICES = 20, 64  # counters of shingle frequency: 4 MB, whatever the corpus
 HOT_ROWS = 20_000  # documents around one shingle per task
-SPREAD = 128  # hash ranges whose counts bound an overlap
+SPREAD = 4  # shingles per hash range, on average; the counts of ranges bound an overlap
 PIVOTS = 8
 TEXTS_AT_ONCE = 500  # bounds the memory of a task
 
@@ -41,6 +41,22 @@ def prefix_length(n: int, percent: int) -> int:
     return n - -(-percent * n // 100) + 1 if n else 0
 
 
+def spread_of(shingles: np.ndarray) -> bytes:
+    """How many shingles fall into each hash range; a power of two of ranges, in step with the set's size."""
+    ranges = 1 << max(4, (len(shingles) // SPREAD).bit_length())
+    return np.minimum(np.bincount((shingles & np.uint64(ranges - 1)).astype(np.int64), minlength=ranges), 255).astype(np.uint8).tobytes()
+
+
+def most_shared(a: bytes, b: bytes) -> int:
+    """The largest overlap that two spreads allow."""
+    x, y = np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)
+    if len(x) > len(y):
+        x, y = y, x
+    if y.max() == 255:  # a full counter says nothing
+        return 1 << 40
+    return int(np.minimum(x, y.reshape(-1, len(x)).sum(axis=0)).sum())
+
+
 def shingle_frequencies(docs: DataFrame) -> np.ndarray:
     """About how many documents have a shingle, by the first bits of its hash; counted over all documents."""
 
@@ -84,12 +100,12 @@ def prefixes(docs: DataFrame, frequencies: np.ndarray, percent: int) -> DataFram
         def row(doc_id: int, text: str | None) -> tuple:
             found = shingle_set(text)
             first = seen.setdefault((hash(found.tobytes()), len(found)), doc_id) if len(found) else doc_id
-            spread = np.minimum(np.bincount((found & np.uint64(SPREAD - 1)).astype(np.int64), minlength=SPREAD), 255)
+            spread = spread_of(found)
             if first != doc_id:
-                return doc_id, first, len(found), spread.astype(np.uint8).tobytes(), [], []
+                return doc_id, first, len(found), spread, [], []
             times = common[(found >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)]
             order = np.lexsort((found, times))[: prefix_length(len(found), percent)]
-            return doc_id, first, len(found), spread.astype(np.uint8).tobytes(), found[order].view(np.int64), (1 + times[order] // HOT_ROWS).astype(np.int32)
+            return doc_id, first, len(found), spread, found[order].view(np.int64), (1 + times[order] // HOT_ROWS).astype(np.int32)
 
         for frame in frames:
             for at in range(0, len(frame), TEXTS_AT_ONCE):
@@ -114,8 +130,7 @@ class PairCheck:
 
         @F.pandas_udf("boolean")
         def possible(n_a: pd.Series, n_b: pd.Series, spread_a: pd.Series, spread_b: pd.Series) -> pd.Series:
-            a, b = (np.frombuffer(b"".join(s), np.uint8).reshape(len(s), SPREAD) for s in (spread_a, spread_b))
-            most = np.where((a == 255) & (b == 255), 1 << 40, np.minimum(a, b)).sum(axis=1, dtype=np.int64)
+            most = np.array([most_shared(a, b) for a, b in zip(spread_a, spread_b, strict=True)], np.int64)
             most = np.minimum(most, np.minimum(n_a, n_b))
             return pd.Series(100 * most >= percent * (n_a.to_numpy(np.int64) + n_b.to_numpy(np.int64) - most))
 
