@@ -5,7 +5,7 @@ With rare shingles first, few documents meet there. What meets is linked in thre
 group of near copies costs a few comparisons per document and not one per pair:
 
 1. In each group around a prefix shingle, every document is compared with one of them.
-2. Again with several others, for documents that are still in different components.
+2. Twice again with several others, for documents that are still in different components.
 3. All pairs that remain between different components are compared.
 
 Before two sets are compared, the sizes and how each set spreads over hash ranges bound their overlap from
@@ -27,7 +27,8 @@ from shopflow.llm.components import components
 from shopflow.llm.shingles import shingle_set
 from shopflow.session import fresh_dir, materialize
 
-SKETCH_BITS, SKETCH_SLICES = 20, 64  # counters of shingle frequency: 4 MB, whatever the corpus
+SKETCH_BITS, SKETCH_SLICES = 23, 64  # 8 million counters of shingle frequency, whatever the corpus
+STEPS = 12
 HOT_ROWS = 20_000  # documents around one shingle per task
 SPREAD = 4  # shingles per hash range, on average; the counts of ranges bound an overlap
 PIVOTS = 8
@@ -61,10 +62,10 @@ def shingle_frequencies(docs: DataFrame) -> np.ndarray:
     """About how many documents have a shingle, by the first bits of its hash; counted over all documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(1 << SKETCH_BITS, np.int64)
+        total = np.zeros(1 << SKETCH_BITS, np.uint32)
         for frame in batches:
             for text in frame["text"]:
-                np.add.at(total, (shingle_set(text) >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), 1)
+                total[(shingle_set(text) >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)] += 1
         part = TaskContext.get().partitionId()
         rows = total.reshape(SKETCH_SLICES, -1)
         yield pd.DataFrame({"slice": range(SKETCH_SLICES), "part": part, "counts": [packed(row) for row in rows]})
@@ -89,9 +90,11 @@ def prefixes(docs: DataFrame, frequencies: np.ndarray, percent: int) -> DataFram
 
     Texts equal to an earlier one of the same task have ``same_as`` and no prefix.
     """
-    # Counts this far above the mean are more than chance; all others are equally rare.
+    # Counts this far above the mean are more than chance; all others are equally rare. Steps of a twelfth
+    # of a doubling fit a byte.
     mean = float(frequencies.mean())
-    excess = np.maximum(0, frequencies.astype(np.int64) - int(mean + 4 * mean**0.5)).astype(np.uint32)
+    excess = np.maximum(0, frequencies.astype(np.float32) - np.float32(mean + 4 * mean**0.5))
+    excess = np.minimum(np.log2(1 + excess) * STEPS, 255).astype(np.uint8)
     shared = docs.sparkSession.sparkContext.broadcast(excess)
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -105,7 +108,7 @@ def prefixes(docs: DataFrame, frequencies: np.ndarray, percent: int) -> DataFram
                 return doc_id, first, len(found), spread, [], []
             times = common[(found >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)]
             order = np.lexsort((found, times))[: prefix_length(len(found), percent)]
-            return doc_id, first, len(found), spread, found[order].view(np.int64), (1 + times[order] // HOT_ROWS).astype(np.int32)
+            return doc_id, first, len(found), spread, found[order].view(np.int64), (1 + 2 ** (times[order] / STEPS) // HOT_ROWS).astype(np.int32)
 
         for frame in frames:
             for at in range(0, len(frame), TEXTS_AT_ONCE):
@@ -198,7 +201,7 @@ def similar_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     links = lambda: spark.read.schema("a bigint, b bigint").parquet(path)
     check = PairCheck(keyed, nodes, percent)
     same.union(check.linked(stars)).write.parquet(path)
-    for pairs in (several_pivots, all_between_components):
+    for pairs in (several_pivots, other_pivots, all_between_components):
         groups = components(links())
         placed = shared.select("shingle", "doc_id").join(groups, F.col("doc_id") == F.col("node"), "left")
         placed = placed.select("shingle", "doc_id", F.coalesce("component", "doc_id").alias("component"))
@@ -211,17 +214,21 @@ def similar_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     return out.union(docs.where("doc_id is null").select("doc_id", size("text"), F.lit(None).cast("bigint")))
 
 
-def several_pivots(placed: DataFrame) -> DataFrame:
+def several_pivots(placed: DataFrame, choice: int = 0) -> DataFrame:
     """Pairs of each document with one of another component, chosen anew for each of ``PIVOTS`` kinds of shingle."""
     kind = F.pmod("shingle", F.lit(PIVOTS))
     pivots = placed.groupBy("shingle").agg(
-        F.min_by(F.struct("doc_id", "component"), F.xxhash64("doc_id", kind)).alias("p"),
+        F.min_by(F.struct("doc_id", "component"), F.xxhash64("doc_id", kind, F.lit(choice))).alias("p"),
         F.min("component").alias("low"), F.max("component").alias("high"),
     ).where("low <> high")
     met = placed.join(pivots, "shingle").where("component <> p.component")
     return met.select(F.least("doc_id", "p.doc_id").alias("a"), F.greatest("doc_id", "p.doc_id").alias("b")).distinct()
 
 
+def other_pivots(placed: DataFrame) -> DataFrame:
+    return several_pivots(placed, choice=1)
+
+
 def all_between_components(placed: DataFrame) -> DataFrame:
     """Every pair around a shingle whose documents are in different components.
 
