@@ -8,8 +8,10 @@ group of near copies costs a few comparisons per document and not one per pair:
 2. Twice again with several others, for documents that are still in different components.
 3. All pairs that remain between different components are compared.
 
-Before two sets are compared, the sizes and how each set spreads over hash ranges bound their overlap from
-above; most pairs end there. Only links within a component can stay unseen, and they change no component.
+Two documents that meet at a shingle form a pair only if their sizes and the shingle's place in each set leave
+room for a large enough overlap. How each set spreads over hash ranges then bounds the overlap again, and what
+remains is compared shingle by shingle, once per pair. Only links within a component can stay unseen, and they
+change no component.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.llm.components import components
@@ -34,6 +36,7 @@ SPREAD = 4  # shingles per hash range, on average; the counts of ranges bound an
 PIVOTS = 8
 TEXTS_AT_ONCE = 500  # bounds the memory of a task
 
+MEMBER = "struct<doc_id: bigint, n: int, rest: int>"  # of those that meet at a shingle
 NODES_DDL = "doc_id bigint, same_as bigint, n int, spread binary, prefix array<bigint>, parts array<int>"
 
 
@@ -42,6 +45,16 @@ def prefix_length(n: int, percent: int) -> int:
     return n - -(-percent * n // 100) + 1 if n else 0
 
 
+def may_reach(a: str, b: str, percent: int) -> Column:
+    """Whether the sets of ``a`` and ``b`` can overlap enough if the shingle they meet at is the first they share.
+
+    Both sets are in the same order, so they share at most the shingles from there on (``rest``) of either. A
+    pair also meets at its first shared shingle, so failing at a later one loses nothing.
+    """
+    room = F.least(f"{a}.rest", f"{b}.rest").cast("bigint")
+    return (100 + percent) * room >= percent * (F.col(f"{a}.n").cast("bigint") + F.col(f"{b}.n"))
+
+
 def spread_of(shingles: np.ndarray) -> bytes:
     """How many shingles fall into each hash range; a power of two of ranges, in step with the set's size."""
     ranges = 1 << max(4, (len(shingles) // SPREAD).bit_length())
@@ -126,6 +139,16 @@ class PairCheck:
         self.spark = docs.sparkSession
         self.path = fresh_dir(self.spark, "similarity-sets")
         self.sets: DataFrame | None = None
+        self.compared: DataFrame | None = None
+
+    def not_compared(self, pairs: DataFrame) -> DataFrame:
+        """The pairs that no earlier call had, stored."""
+        if self.compared is None:
+            new = self.compared = materialize(pairs)
+        else:
+            new = materialize(pairs.join(self.compared, ["a", "b"], "left_anti"))
+            self.compared = self.compared.union(new)
+        return new
 
     def may_overlap(self, pairs: DataFrame) -> DataFrame:
         """The pairs whose sizes and spreads allow a large enough overlap, stored."""
@@ -161,8 +184,8 @@ class PairCheck:
         self.sets = self.spark.read.schema(ddl).parquet(self.path)
 
     def linked(self, pairs: DataFrame) -> DataFrame:
-        """The ``pairs`` (``a``, ``b``) whose sets overlap enough."""
-        left = self.may_overlap(pairs)
+        """Those of the ``pairs`` (``a`` < ``b``) not compared before whose sets overlap enough."""
+        left = self.may_overlap(self.not_compared(pairs))
         self.store_sets(left)
         both = left.join(self.sets.toDF("a", "set_a"), "a").join(self.sets.toDF("b", "set_b"), "b")
         shared = F.size(F.array_intersect("set_a", "set_b")).cast("bigint")
@@ -185,16 +208,15 @@ def similar_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     nodes = spark.read.schema(NODES_DDL).parquet(path)
 
     # Around a very common shingle, documents are dealt to several tasks; the first of each meet again.
-    near = nodes.select("doc_id", F.explode(F.arrays_zip(F.col("prefix").alias("shingle"), "parts")).alias("p")).select("doc_id", "p.shingle", "p.parts")
-    near = near.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")))
-    by_part = Window.partitionBy("shingle", "part").orderBy("doc_id")
-    met = near.select("shingle", "parts", "doc_id", F.first("doc_id").over(by_part).alias("pivot"), F.lead("doc_id").over(by_part).alias("next"))
+    near = nodes.select("doc_id", "n", F.posexplode(F.arrays_zip(F.col("prefix").alias("shingle"), "parts")).alias("place", "p"))
+    near = near.select("p.shingle", "p.parts", F.struct("doc_id", "n", (F.col("n") - F.col("place")).alias("rest")).alias("doc"))
+    by_part = Window.partitionBy("shingle", F.pmod(F.xxhash64("doc.doc_id"), "parts")).orderBy("doc.doc_id")
+    met = near.select("shingle", "parts", "doc", F.first("doc").over(by_part).alias("pivot"), F.lead("doc.doc_id").over(by_part).alias("next"))
     path = fresh_dir(spark, "similarity-shared")
-    met.where("pivot <> doc_id or next is not null or parts > 1").select("shingle", "parts", "doc_id", "pivot").write.parquet(path)
-    shared = spark.read.schema("shingle bigint, parts int, doc_id bigint, pivot bigint").parquet(path)
-    heads = shared.where("parts > 1 and doc_id = pivot").select("shingle", "doc_id")
-    heads = heads.select("doc_id", F.min("doc_id").over(Window.partitionBy("shingle")).alias("pivot"))
-    stars = shared.select("doc_id", "pivot").union(heads).where("doc_id <> pivot").distinct().toDF("a", "b")
+    met.where("pivot.doc_id <> doc.doc_id or next is not null or parts > 1").select("shingle", "parts", "doc", "pivot").write.parquet(path)
+    shared = spark.read.schema(f"shingle bigint, parts int, doc {MEMBER}, pivot {MEMBER}").parquet(path)
+    heads = shared.where("parts > 1 and doc.doc_id = pivot.doc_id").select("doc", F.min("doc").over(Window.partitionBy("shingle")).alias("pivot"))
+    stars = pairs_of(shared.select("doc", "pivot").union(heads), "pivot", "doc", percent)
 
     same = nodes.where("same_as <> doc_id").select(F.col("doc_id").alias("a"), F.col("same_as").alias("b"))
     path = fresh_dir(spark, "similarity-links")
@@ -203,9 +225,9 @@ def similar_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     same.union(check.linked(stars)).write.parquet(path)
     for pairs in (several_pivots, other_pivots, all_between_components):
         groups = components(links())
-        placed = shared.select("shingle", "doc_id").join(groups, F.col("doc_id") == F.col("node"), "left")
-        placed = placed.select("shingle", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-        check.linked(pairs(placed)).write.mode("append").parquet(path)
+        placed = shared.select("shingle", "doc").join(groups, F.col("doc.doc_id") == F.col("node"), "left")
+        placed = placed.select("shingle", "doc", F.coalesce("component", "doc.doc_id").alias("component"))
+        check.linked(pairs(placed, percent)).write.mode("append").parquet(path)
     groups = components(links())
     out = nodes.join(groups, nodes["doc_id"] == groups["node"], "left").select(
         "doc_id", F.col("n").cast("bigint").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
@@ -214,29 +236,35 @@ def similar_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     return out.union(docs.where("doc_id is null").select("doc_id", size("text"), F.lit(None).cast("bigint")))
 
 
-def several_pivots(placed: DataFrame, choice: int = 0) -> DataFrame:
+def pairs_of(met: DataFrame, one: str, other: str, percent: int) -> DataFrame:
+    """The distinct pairs ``a`` < ``b`` of the documents in two columns that may overlap enough."""
+    first, second = f"{one}.doc_id", f"{other}.doc_id"
+    able = met.where((F.col(first) != F.col(second)) & may_reach(one, other, percent))
+    return able.select(F.least(first, second).alias("a"), F.greatest(first, second).alias("b")).distinct()
+
+
+def several_pivots(placed: DataFrame, percent: int, choice: int = 0) -> DataFrame:
     """Pairs of each document with one of another component, chosen anew for each of ``PIVOTS`` kinds of shingle."""
     kind = F.pmod("shingle", F.lit(PIVOTS))
     pivots = placed.groupBy("shingle").agg(
-        F.min_by(F.struct("doc_id", "component"), F.xxhash64("doc_id", kind, F.lit(choice))).alias("p"),
+        F.min_by(F.struct("doc", "component"), F.xxhash64("doc.doc_id", kind, F.lit(choice))).alias("p"),
         F.min("component").alias("low"), F.max("component").alias("high"),
     ).where("low <> high")
-    met = placed.join(pivots, "shingle").where("component <> p.component")
-    return met.select(F.least("doc_id", "p.doc_id").alias("a"), F.greatest("doc_id", "p.doc_id").alias("b")).distinct()
+    return pairs_of(placed.join(pivots, "shingle").where("component <> p.component"), "doc", "p.doc", percent)
 
 
-def other_pivots(placed: DataFrame) -> DataFrame:
-    return several_pivots(placed, choice=1)
+def other_pivots(placed: DataFrame, percent: int) -> DataFrame:
+    return several_pivots(placed, percent, choice=1)
 
 
-def all_between_components(placed: DataFrame) -> DataFrame:
+def all_between_components(placed: DataFrame, percent: int) -> DataFrame:
     """Every pair around a shingle whose documents are in different components.
 
     Documents outside the shingle's largest component meet all others; those inside it are linked already.
     """
     main = placed.groupBy("shingle").agg(F.mode("component").alias("main"), F.min("component").alias("low"), F.max("component").alias("high"))
     mixed = placed.join(main.where("low <> high").select("shingle", "main"), "shingle")
-    few = mixed.where("component <> main").select("shingle", F.col("doc_id").alias("a"), F.col("component").alias("of_a"))
-    met = few.join(mixed.select("shingle", F.col("doc_id").alias("b"), "component", "main"), "shingle")
-    met = met.where("of_a <> component and (component = main or a < b)")
-    return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    few = mixed.where("component <> main").select("shingle", F.col("doc").alias("one"), F.col("component").alias("of_one"))
+    met = few.join(mixed.select("shingle", "doc", "component", "main"), "shingle")
+    met = met.where("of_one <> component and (component = main or one.doc_id < doc.doc_id)")
+    return pairs_of(met, "one", "doc", percent)
