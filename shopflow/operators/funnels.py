@@ -298,13 +298,18 @@ def repurchase_rate(
     )
 
 
+def _period_start(date: str, period: str) -> Column:
+    """First date of the ``event_date`` (day), ``week_start`` or ``month_start`` that holds ``date``."""
+    return F.col(date) if period == "event_date" else F.trunc(date, period.removesuffix("_start"))
+
+
 def repurchase_trend(clean: DataFrame, period: str = "week_start", min_purchases: int = 2) -> DataFrame:
     """``<period>, n_base, n_repeat, rate``: repurchase within each period.
 
-    Every period with any row appears; counts are of users buying at least
+    ``period`` is ``event_date``, ``week_start`` or ``month_start``. Every period with any row appears; counts are of users buying at least
     once / ``min_purchases`` times inside the period. Needs the clean log.
     """
-    df = with_calendar(clean)
+    df = with_calendar(clean).withColumn(period, _period_start("event_date", period))
     per_user = df.groupBy(period, "user_id").agg(F.count_if(F.col("behavior") == "buy").alias("nb"))
     return per_user.groupBy(period).agg(
         F.count_if(F.col("nb") >= 1).cast("bigint").alias("n_base"),
@@ -312,19 +317,20 @@ def repurchase_trend(clean: DataFrame, period: str = "week_start", min_purchases
     ).withColumn("rate", ratio("n_repeat", "n_base"))
 
 
-def repurchase_trend_cumulative(clean: DataFrame, min_purchases: int = 2) -> DataFrame:
-    """``week_start, n_base, n_repeat, rate`` counting all purchases up to each week's end.
+def repurchase_trend_cumulative(clean: DataFrame, min_purchases: int = 2, period: str = "week_start") -> DataFrame:
+    """``<period>, n_base, n_repeat, rate`` counting all purchases up to each period's end.
 
     Per user, the dates on which their purchase count first reaches 1 and
     ``min_purchases`` come from a running sum over that user's purchase
     days (bounded by the calendar, so a busy buyer is still a short
-    window). Weekly counts are then accumulated over the list of weeks.
+    window). Counts are then accumulated over the list of periods, which are
+    those of :func:`repurchase_trend`.
     Needs the clean log.
     """
     from pyspark.sql import Window
 
     df = with_calendar(clean)
-    weeks = df.select("week_start").distinct()
+    periods = df.select(_period_start("event_date", period).alias(period)).distinct()
     per_day = (
         df.where(F.col("behavior") == "buy")
         .groupBy("user_id", "event_date")
@@ -343,18 +349,18 @@ def repurchase_trend_cumulative(clean: DataFrame, min_purchases: int = 2) -> Dat
         F.min(F.when(F.col("cum") >= min_purchases, F.col("event_date"))).alias("d2"),
     )
     firsts = (
-        per_user.select(F.trunc("d1", "week").alias("week_start"), F.lit(1).alias("b"), F.lit(0).alias("r"))
+        per_user.select(_period_start("d1", period).alias(period), F.lit(1).alias("b"), F.lit(0).alias("r"))
         .unionByName(
             per_user.where(F.col("d2").isNotNull()).select(
-                F.trunc("d2", "week").alias("week_start"), F.lit(0).alias("b"), F.lit(1).alias("r")
+                _period_start("d2", period).alias(period), F.lit(0).alias("b"), F.lit(1).alias("r")
             )
         )
-        .groupBy("week_start")
+        .groupBy(period)
         .agg(F.sum("b").alias("b"), F.sum("r").alias("r"))
     )
-    w = Window.orderBy("week_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = weeks.join(firsts, "week_start", "left").select(
-        "week_start",
+    w = Window.orderBy(period).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = periods.join(firsts, period, "left").select(
+        period,
         F.sum(F.coalesce("b", F.lit(0))).over(w).cast("bigint").alias("n_base"),
         F.sum(F.coalesce("r", F.lit(0))).over(w).cast("bigint").alias("n_repeat"),
     )

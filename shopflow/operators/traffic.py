@@ -13,7 +13,7 @@ would expand every row once per distinct expression.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.functions import add_calendar_columns, ratio
@@ -120,13 +120,15 @@ def new_vs_returning(rows: DataFrame) -> DataFrame:
     )
 
 
-def activity_histogram(clean: DataFrame, bin_width: int = 10) -> DataFrame:
-    """``bin_start, bin_end, n_users``: users by their number of rows, half-open bins.
+def activity_histogram(clean: DataFrame, bin_width: int = 10, measure: Column | None = None) -> DataFrame:
+    """``bin_start, bin_end, n_users``: users by a measure of their rows, half-open bins.
 
-    Only bins holding a user appear. Needs the clean log.
+    ``measure`` is any whole-number aggregate over one user's rows, by default how many there are;
+    :func:`purchases` and :func:`active_days` are others. Only bins holding a user appear. Needs the
+    clean log.
     """
-    per_user = clean.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_events"))
-    start = (F.floor(F.col("n_events") / F.lit(bin_width)) * F.lit(bin_width)).cast("bigint")
+    per_user = clean.groupBy("user_id").agg((F.count(F.lit(1)) if measure is None else measure).alias("n"))
+    start = (F.floor(F.col("n") / F.lit(bin_width)) * F.lit(bin_width)).cast("bigint")
     return (
         per_user.groupBy(start.alias("bin_start"))
         .agg(F.count(F.lit(1)).cast("bigint").alias("n_users"))
@@ -134,6 +136,27 @@ def activity_histogram(clean: DataFrame, bin_width: int = 10) -> DataFrame:
     )
 
 
+def purchases() -> Column:
+    """A user's purchases, as a measure for :func:`activity_histogram`."""
+    return F.count_if(F.col("behavior") == "buy")
+
+
+def active_days() -> Column:
+    """The dates on which a user did anything, as a measure for :func:`activity_histogram`."""
+    return F.count_distinct(F.to_date("ts"))
+
+
+def date_hour_heatmap(clean: DataFrame) -> DataFrame:
+    """``event_date, hour, n_events, n_buy`` for all 24 hours of every date with a row, zero-filled."""
+    counts = with_calendar(clean).groupBy("event_date", "hour").agg(
+        F.count(F.lit(1)).alias("n_events"), F.count_if(F.col("behavior") == "buy").alias("n_buy")
+    )
+    by_hour = counts.groupBy("event_date").agg(F.map_from_entries(F.collect_list(F.struct("hour", F.struct("n_events", "n_buy")))).alias("of"))
+    hours = by_hour.select("event_date", "of", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
+    found = F.try_element_at("of", F.col("hour"))
+    return hours.select("event_date", "hour", *[F.coalesce(found[n], F.lit(0)).cast("bigint").alias(n) for n in ("n_events", "n_buy")])
+
+
 def hourly_heatmap(clean: DataFrame) -> DataFrame:
     """``behavior, hour, n_events`` for every behaviour and hour, zero-filled (96 rows)."""
     df = with_calendar(clean)

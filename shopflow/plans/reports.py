@@ -217,6 +217,26 @@ def activity_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     return traffic.activity_histogram(clean_log(spark, base_dir), bin_width=10)
 
 
+def purchase_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users by how many purchases they made."""
+    return traffic.activity_histogram(clean_log(spark, base_dir), bin_width=1, measure=traffic.purchases())
+
+
+def active_days_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users by the number of dates they were active on."""
+    return traffic.activity_histogram(valid_rows(spark, base_dir), bin_width=1, measure=traffic.active_days())
+
+
+def date_hour_heatmap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events and purchases of every hour of every date."""
+    return traffic.date_hour_heatmap(clean_log(spark, base_dir))
+
+
+def monthly_repurchase_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users who bought, and bought again, within each month."""
+    return funnels.repurchase_trend(clean_log(spark, base_dir), "month_start")
+
+
 def hourly_heatmap(spark: SparkSession, base_dir: str) -> DataFrame:
     return traffic.hourly_heatmap(clean_log(spark, base_dir))
 
