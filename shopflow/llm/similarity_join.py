@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from shopflow.llm.components import components
 from shopflow.llm.shingles import shingle_set
-from shopflow.session import fresh_dir, materialize
+from shopflow.session import fresh_dir
 
 SKETCH_BITS, SKETCH_SLICES = 23, 64  # 8 million counters of shingle frequency, whatever the corpus
 STEPS = 12
@@ -40,6 +40,13 @@ MEMBER = "struct<doc_id: bigint, n: int, rest: int>"  # of those that meet at a
 NODES_DDL = "doc_id bigint, same_as bigint, n int, spread binary, prefix array<bigint>, parts array<int>"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a table. Its size is then known, so Spark moves the smaller side of a join where it can."""
+    path = fresh_dir(df.sparkSession, f"similarity-{name}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def prefix_length(n: int, percent: int) -> int:
     """Shingles of a set of ``n`` of which one must be shared with any set that is similar enough."""
     return n - -(-percent * n // 100) + 1 if n else 0
@@ -131,22 +138,24 @@ def prefixes(docs: DataFrame, frequencies: np.ndarray, percent: int) -> DataFram
     return docs.select("doc_id", "text").mapInPandas(cut, NODES_DDL)
 
 
+def members(pairs: DataFrame) -> DataFrame:
+    """The distinct documents of ``pairs``."""
+    return pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+
+
 class PairCheck:
-    """Finds which pairs of documents overlap enough. Shingle sets are stored once, when a pair first needs them."""
+    """Finds which pairs of documents overlap enough, each pair once."""
 
     def __init__(self, docs: DataFrame, nodes: DataFrame, percent: int):
         self.docs, self.bounds, self.percent = docs, nodes.select("doc_id", "n", "spread"), percent
-        self.spark = docs.sparkSession
-        self.path = fresh_dir(self.spark, "similarity-sets")
-        self.sets: DataFrame | None = None
         self.compared: DataFrame | None = None
 
     def not_compared(self, pairs: DataFrame) -> DataFrame:
         """The pairs that no earlier call had, stored."""
         if self.compared is None:
-            new = self.compared = materialize(pairs)
+            new = self.compared = stored(pairs, "pairs")
         else:
-            new = materialize(pairs.join(self.compared, ["a", "b"], "left_anti"))
+            new = stored(pairs.join(self.compared, ["a", "b"], "left_anti"), "pairs")
             self.compared = self.compared.union(new)
         return new
 
@@ -160,18 +169,13 @@ class PairCheck:
             most = np.minimum(most, np.minimum(n_a, n_b))
             return pd.Series(100 * most >= percent * (n_a.to_numpy(np.int64) + n_b.to_numpy(np.int64) - most))
 
-        sized = pairs.join(self.bounds.toDF("a", "n_a", "spread_a"), "a").join(self.bounds.toDF("b", "n_b", "spread_b"), "b")
+        bounds = stored(self.bounds.join(members(pairs), "doc_id", "left_semi"), "bounds")
+        sized = pairs.join(bounds.toDF("a", "n_a", "spread_a"), "a").join(bounds.toDF("b", "n_b", "spread_b"), "b")
         sized = sized.where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-        path = fresh_dir(self.spark, "similarity-pairs")
-        sized.where(possible("n_a", "n_b", "spread_a", "spread_b")).select("a", "b").write.parquet(path)
-        return self.spark.read.schema("a bigint, b bigint").parquet(path)
+        return stored(sized.where(possible("n_a", "n_b", "spread_a", "spread_b")).select("a", "b"), "likely-pairs")
 
-    def store_sets(self, pairs: DataFrame) -> None:
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        if self.sets is not None:
-            wanted = materialize(wanted.join(self.sets.select("doc_id"), "doc_id", "left_anti"))
-            if wanted.isEmpty():
-                return
+    def sets_of(self, pairs: DataFrame) -> DataFrame:
+        """The shingle sets of the documents of ``pairs``, stored."""
 
         def to_sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for frame in frames:
@@ -179,15 +183,14 @@ class PairCheck:
                     some = frame.iloc[at : at + TEXTS_AT_ONCE]
                     yield pd.DataFrame({"doc_id": some["doc_id"], "shingles": [shingle_set(t).view(np.int64) for t in some["text"]]})
 
-        ddl = "doc_id bigint, shingles array<bigint>"
-        self.docs.join(wanted, "doc_id", "left_semi").mapInPandas(to_sets, ddl).write.mode("append").parquet(self.path)
-        self.sets = self.spark.read.schema(ddl).parquet(self.path)
+        texts = self.docs.join(members(pairs), "doc_id", "left_semi")
+        return stored(texts.mapInPandas(to_sets, "doc_id bigint, shingles array<bigint>"), "sets")
 
     def linked(self, pairs: DataFrame) -> DataFrame:
         """Those of the ``pairs`` (``a`` < ``b``) not compared before whose sets overlap enough."""
         left = self.may_overlap(self.not_compared(pairs))
-        self.store_sets(left)
-        both = left.join(self.sets.toDF("a", "set_a"), "a").join(self.sets.toDF("b", "set_b"), "b")
+        sets = self.sets_of(left)
+        both = left.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
         shared = F.size(F.array_intersect("set_a", "set_b")).cast("bigint")
         return both.where(100 * shared >= self.percent * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b")
 
@@ -224,11 +227,15 @@ def similar_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     check = PairCheck(keyed, nodes, percent)
     same.union(check.linked(stars)).write.parquet(path)
     for pairs in (several_pivots, other_pivots, all_between_components):
-        groups = components(links())
-        placed = shared.select("shingle", "doc").join(groups, F.col("doc.doc_id") == F.col("node"), "left")
+        groups = stored(components(links()), "groups")
+        placed = shared.join(groups, F.col("doc.doc_id") == F.col("node"), "left")
         placed = placed.select("shingle", "doc", F.coalesce("component", "doc.doc_id").alias("component"))
+        # Components only grow, so a shingle whose documents are all in one needs no further look.
+        mixed = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+        placed = stored(placed.join(mixed, "shingle", "left_semi"), "mixed")
+        shared = placed.select("shingle", "doc")
         check.linked(pairs(placed, percent)).write.mode("append").parquet(path)
-    groups = components(links())
+    groups = stored(components(links()), "groups")
     out = nodes.join(groups, nodes["doc_id"] == groups["node"], "left").select(
         "doc_id", F.col("n").cast("bigint").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
     )
@@ -246,10 +253,8 @@ def pairs_of(met: DataFrame, one: str, other: str, percent: int) -> DataFrame:
 def several_pivots(placed: DataFrame, percent: int, choice: int = 0) -> DataFrame:
     """Pairs of each document with one of another component, chosen anew for each of ``PIVOTS`` kinds of shingle."""
     kind = F.pmod("shingle", F.lit(PIVOTS))
-    pivots = placed.groupBy("shingle").agg(
-        F.min_by(F.struct("doc", "component"), F.xxhash64("doc.doc_id", kind, F.lit(choice))).alias("p"),
-        F.min("component").alias("low"), F.max("component").alias("high"),
-    ).where("low <> high")
+    first = F.min_by(F.struct("doc", "component"), F.xxhash64("doc.doc_id", kind, F.lit(choice)))
+    pivots = placed.groupBy("shingle").agg(first.alias("p"))
     return pairs_of(placed.join(pivots, "shingle").where("component <> p.component"), "doc", "p.doc", percent)
 
 
@@ -258,12 +263,12 @@ def other_pivots(placed: DataFrame, percent: int) -> DataFrame:
 
 
 def all_between_components(placed: DataFrame, percent: int) -> DataFrame:
-    """Every pair around a shingle whose documents are in different components.
+    """Every pair of documents in different components around a shingle.
 
     Documents outside the shingle's largest component meet all others; those inside it are linked already.
     """
-    main = placed.groupBy("shingle").agg(F.mode("component").alias("main"), F.min("component").alias("low"), F.max("component").alias("high"))
-    mixed = placed.join(main.where("low <> high").select("shingle", "main"), "shingle")
+    main = placed.groupBy("shingle").agg(F.mode("component").alias("main"))
+    mixed = placed.join(main, "shingle")
     few = mixed.where("component <> main").select("shingle", F.col("doc").alias("one"), F.col("component").alias("of_one"))
     met = few.join(mixed.select("shingle", "doc", "component", "main"), "shingle")
     met = met.where("of_one <> component and (component = main or one.doc_id < doc.doc_id)")
