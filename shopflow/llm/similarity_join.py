@@ -21,9 +21,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from shopflow.llm.components import components
 from shopflow.llm.shingles import shingle_set
@@ -35,9 +37,16 @@ HOT_ROWS = 20_000  # documents around one shingle per task
 SPREAD = 4  # shingles per hash range, on average; the counts of ranges bound an overlap
 PIVOTS = 8
 TEXTS_AT_ONCE = 500  # bounds the memory of a task
+PLACES_AT_ONCE = 2_000_000  # places of prefix shingles packed together
+PLACES_PER_RANGE = 500_000  # about how many places meet in one group
 
 MEMBER = "struct<doc_id: bigint, n: int, rest: int>"  # of those that meet at a shingle
-NODES_DDL = "doc_id bigint, same_as bigint, n int, spread binary, prefix array<bigint>, parts array<int>"
+# What the shuffle carries: a row per document, or packed places of the shingles in one hash range.
+SENT_DDL = "range int, part int, doc_id bigint, same_as bigint, n int, spread binary, places binary"
+# What is stored: a row per document (with ``same_as``), or a document that meets others at a shingle.
+MET_DDL = f"same_as bigint, spread binary, shingle bigint, parts int, open boolean, doc {MEMBER}, pivot {MEMBER}"
+MEMBER_TYPE = pa.struct([("doc_id", pa.int64()), ("n", pa.int32()), ("rest", pa.int32())])
+PLACE = (("shingle", np.uint32), ("doc_id", np.int64), ("n", np.int32), ("rest", np.int32), ("parts", np.int32))
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -105,10 +114,64 @@ def shingle_frequencies(docs: DataFrame) -> np.ndarray:
     return np.concatenate([np.frombuffer(r["counts"], f"u{len(r['counts']) // width}") for r in rows]).astype(np.uint32)
 
 
-def prefixes(docs: DataFrame, frequencies: np.ndarray, percent: int) -> DataFrame:
-    """A row per document: set size, spread over hash ranges, and its rarest shingles.
+def pack_places(columns: dict[str, np.ndarray]) -> bytes:
+    """Places of prefix shingles (``PLACE``) as bytes; equal bytes of neighbours lie together, to compress well."""
+    steps = columns | {"doc_id": np.diff(columns["doc_id"], prepend=0)}
+    planes = [steps[name].astype(kind).view(np.uint8).reshape(-1, np.dtype(kind).itemsize).T.tobytes() for name, kind in PLACE]
+    return zstandard.compress(b"".join(planes), 1)
 
-    Texts equal to an earlier one of the same task have ``same_as`` and no prefix.
+
+def unpack_places(packed: bytes) -> dict[str, np.ndarray]:
+    """The columns that ``pack_places`` was given."""
+    planes, out, at = zstandard.decompress(packed), {}, 0
+    rows = len(planes) // sum(np.dtype(kind).itemsize for _, kind in PLACE)
+    for name, kind in PLACE:
+        size = np.dtype(kind).itemsize
+        plane = np.frombuffer(planes, np.uint8, rows * size, at).reshape(size, rows)
+        out[name] = np.ascontiguousarray(plane.T).view(kind).ravel()
+        at += rows * size
+    return out | {"doc_id": np.cumsum(out["doc_id"])}
+
+
+def meet(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+    """The documents around each shingle of one hash range, with the first of them as their pivot.
+
+    Shingles of one document only are left out. Two documents give one row; it compares them, so the shingle
+    is not ``open`` to more comparisons.
+    """
+    schema = pa.schema([("same_as", pa.int64()), ("spread", pa.binary()), ("shingle", pa.int64()), ("parts", pa.int32()),
+                        ("open", pa.bool_()), ("doc", MEMBER_TYPE), ("pivot", MEMBER_TYPE)])
+    hash_range, part = (value.as_py() for value in key)
+    if part < 0:  # rows per document pass through
+        n = table["n"].combine_chunks()
+        doc = pa.StructArray.from_arrays([table["doc_id"].combine_chunks(), n, n], fields=list(MEMBER_TYPE))
+        given = {"same_as": table["same_as"], "spread": table["spread"], "doc": doc}
+        return pa.table([given.get(f.name, pa.nulls(len(table), f.type)) for f in schema], schema=schema)
+    some = [unpack_places(packed) for packed in table["places"].to_pylist()]
+    places = {name: np.concatenate([columns[name] for columns in some]) for name, _ in PLACE}
+    order = np.lexsort((places["doc_id"], places["shingle"]))
+    _, first, group, size = np.unique(places["shingle"][order], return_index=True, return_inverse=True, return_counts=True)
+    divided, size = places["parts"][order] > 1, size[group]
+    open_ = (size > 2) | divided
+    kept = np.flatnonzero(open_ | ((size == 2) & (np.arange(len(order)) != first[group])))
+
+    def member(rows: np.ndarray) -> pa.StructArray:
+        return pa.StructArray.from_arrays([pa.array(places[f.name][rows], f.type) for f in MEMBER_TYPE], fields=list(MEMBER_TYPE))
+
+    rows = order[kept]
+    shingle = places["shingle"][rows].astype(np.int64) | (hash_range << 32)
+    return pa.table([
+        pa.nulls(len(rows), pa.int64()), pa.nulls(len(rows), pa.binary()), pa.array(shingle),
+        pa.array(places["parts"][rows]), pa.array(open_[kept]), member(rows), member(order[first[group[kept]]]),
+    ], schema=schema)
+
+
+def prefix_meetings(docs: DataFrame, frequencies: np.ndarray, percent: int) -> DataFrame:
+    """A row per document with its set size and spread over hash ranges, and rows of documents that meet.
+
+    Documents meet at the rarest shingles of each (``MET_DDL``). Texts equal to an earlier one of the same task
+    have ``same_as`` and meet nobody. Places travel packed, by hash range, and the number of ranges grows with
+    the corpus. Around a very common shingle, documents are dealt to several groups.
     """
     # Counts this far above the mean are more than chance; all others are equally rare. Steps of a twelfth
     # of a doubling fit a byte.
@@ -116,26 +179,64 @@ def prefixes(docs: DataFrame, frequencies: np.ndarray, percent: int) -> DataFram
     excess = np.maximum(0, frequencies.astype(np.float32) - np.float32(mean + 4 * mean**0.5))
     excess = np.minimum(np.log2(1 + excess) * STEPS, 255).astype(np.uint8)
     shared = docs.sparkSession.sparkContext.broadcast(excess)
+    expected = int(frequencies.sum(dtype=np.int64)) * (100 - percent) // 100
+    ranges = 1 << max(6, (expected // PLACES_PER_RANGE).bit_length())
+
+    def packed(held: list[tuple]) -> pd.DataFrame:
+        """Rows of packed places, one per hash range and part that occurs."""
+        sizes = [len(shingles) for _, _, shingles, _ in held]
+        shingles, parts = np.concatenate([h[2] for h in held]), np.concatenate([h[3] for h in held])
+        doc_id, n = np.repeat([h[0] for h in held], sizes), np.repeat([h[1] for h in held], sizes)
+        place = np.arange(len(shingles)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        hash_range = ((shingles >> np.uint64(32)) & np.uint64(ranges - 1)).astype(np.int64)
+        part = (doc_id * 0x9E3779B1 >> 16) % parts
+        columns = {"shingle": shingles & np.uint64(0xFFFFFFFF), "doc_id": doc_id, "n": n, "rest": n - place, "parts": parts}
+        order = np.lexsort((part, hash_range))
+        target = np.stack([hash_range[order], part[order]])
+        cuts = np.flatnonzero(np.any(target[:, 1:] != target[:, :-1], axis=0)) + 1
+        rows = [(*target[:, at], pack_places({name: c[some] for name, c in columns.items()}))
+                for at, some in zip([0, *cuts], np.split(order, cuts), strict=True)]
+        return pd.DataFrame(rows, columns=["range", "part", "places"]).assign(doc_id=None, same_as=None, n=None, spread=None)
+
+    def send(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        common, seen, held, waiting = shared.value, {}, [], 0
+        for frame in frames:
+            for at in range(0, len(frame), TEXTS_AT_ONCE):
+                rows = []
+                for doc_id, text in frame.iloc[at : at + TEXTS_AT_ONCE].itertuples(index=False):
+                    found = shingle_set(text)
+                    first = seen.setdefault((hash(found.tobytes()), len(found)), doc_id) if len(found) else doc_id
+                    rows.append((doc_id % ranges, -1, doc_id, first, len(found), spread_of(found), None))
+                    if first == doc_id and len(found):
+                        times = common[(found >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)]
+                        order = np.lexsort((found, times))[: prefix_length(len(found), percent)]
+                        held.append((doc_id, len(found), found[order], (1 + 2 ** (times[order] / STEPS) // HOT_ROWS).astype(np.int64)))
+                        waiting += len(order)
+                    if waiting >= PLACES_AT_ONCE:
+                        yield packed(held)
+                        held, waiting = [], 0
+                yield pd.DataFrame(rows, columns=["range", "part", "doc_id", "same_as", "n", "spread", "places"])
+        if held:
+            yield packed(held)
 
-    def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        common, seen = shared.value, {}
+    return docs.select("doc_id", "text").mapInPandas(send, SENT_DDL).groupBy("range", "part").applyInArrow(meet, MET_DDL)
 
-        def row(doc_id: int, text: str | None) -> tuple:
-            found = shingle_set(text)
-            first = seen.setdefault((hash(found.tobytes()), len(found)), doc_id) if len(found) else doc_id
-            spread = spread_of(found)
-            if first != doc_id:
-                return doc_id, first, len(found), spread, [], []
-            times = common[(found >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)]
-            order = np.lexsort((found, times))[: prefix_length(len(found), percent)]
-            return doc_id, first, len(found), spread, found[order].view(np.int64), (1 + 2 ** (times[order] / STEPS) // HOT_ROWS).astype(np.int32)
 
-        for frame in frames:
-            for at in range(0, len(frame), TEXTS_AT_ONCE):
-                rows = [row(doc_id, text) for doc_id, text in frame.iloc[at : at + TEXTS_AT_ONCE].itertuples(index=False)]
-                yield pd.DataFrame(rows, columns=["doc_id", "same_as", "n", "spread", "prefix", "parts"])
+def as_bytes(shingles: np.ndarray) -> bytes:
+    """The upper 48 bits of each hash; that two of a pair agree by chance is one in hundreds of millions."""
+    return np.ascontiguousarray((shingles >> np.uint64(16)).view(np.uint8).reshape(-1, 8)[:, :6]).tobytes()
+
 
-    return docs.select("doc_id", "text").mapInPandas(cut, NODES_DDL)
+@F.pandas_udf(LongType())
+def shared_shingles(sets_a: pd.Series, sets_b: pd.Series) -> pd.Series:
+    """How many shingles two packed sets have in common."""
+
+    def hashes(packed: bytes) -> np.ndarray:
+        out = np.zeros((len(packed) // 6, 8), np.uint8)
+        out[:, :6] = np.frombuffer(packed, np.uint8).reshape(-1, 6)
+        return out.view(np.uint64).ravel()
+
+    return pd.Series([len(np.intersect1d(hashes(a), hashes(b))) for a, b in zip(sets_a, sets_b, strict=True)], dtype="int64")
 
 
 def members(pairs: DataFrame) -> DataFrame:
@@ -181,18 +282,18 @@ class PairCheck:
             for frame in frames:
                 for at in range(0, len(frame), TEXTS_AT_ONCE):
                     some = frame.iloc[at : at + TEXTS_AT_ONCE]
-                    yield pd.DataFrame({"doc_id": some["doc_id"], "shingles": [shingle_set(t).view(np.int64) for t in some["text"]]})
+                    yield pd.DataFrame({"doc_id": some["doc_id"], "shingles": [as_bytes(shingle_set(t)) for t in some["text"]]})
 
         texts = self.docs.join(members(pairs), "doc_id", "left_semi")
-        return stored(texts.mapInPandas(to_sets, "doc_id bigint, shingles array<bigint>"), "sets")
+        return stored(texts.mapInPandas(to_sets, "doc_id bigint, shingles binary"), "sets")
 
     def linked(self, pairs: DataFrame) -> DataFrame:
         """Those of the ``pairs`` (``a`` < ``b``) not compared before whose sets overlap enough."""
         left = self.may_overlap(self.not_compared(pairs))
         sets = self.sets_of(left)
         both = left.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-        shared = F.size(F.array_intersect("set_a", "set_b")).cast("bigint")
-        return both.where(100 * shared >= self.percent * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b")
+        both = both.select("a", "b", shared_shingles("set_a", "set_b").alias("shared"), ((F.octet_length("set_a") + F.octet_length("set_b")) / 6).cast("bigint").alias("sizes"))
+        return both.where(100 * F.col("shared") >= self.percent * (F.col("sizes") - F.col("shared"))).select("a", "b")
 
 
 def similar_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -206,18 +307,13 @@ def similar_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
     keyed = docs.where("doc_id is not null")
-    path = fresh_dir(spark, "similarity-nodes")
-    prefixes(keyed, shingle_frequencies(keyed), percent).write.parquet(path)
-    nodes = spark.read.schema(NODES_DDL).parquet(path)
-
-    # Around a very common shingle, documents are dealt to several tasks; the first of each meet again.
-    near = nodes.select("doc_id", "n", F.posexplode(F.arrays_zip(F.col("prefix").alias("shingle"), "parts")).alias("place", "p"))
-    near = near.select("p.shingle", "p.parts", F.struct("doc_id", "n", (F.col("n") - F.col("place")).alias("rest")).alias("doc"))
-    by_part = Window.partitionBy("shingle", F.pmod(F.xxhash64("doc.doc_id"), "parts")).orderBy("doc.doc_id")
-    met = near.select("shingle", "parts", "doc", F.first("doc").over(by_part).alias("pivot"), F.lead("doc.doc_id").over(by_part).alias("next"))
-    path = fresh_dir(spark, "similarity-shared")
-    met.where("pivot.doc_id <> doc.doc_id or next is not null or parts > 1").select("shingle", "parts", "doc", "pivot").write.parquet(path)
-    shared = spark.read.schema(f"shingle bigint, parts int, doc {MEMBER}, pivot {MEMBER}").parquet(path)
+    path = fresh_dir(spark, "similarity-meetings")
+    prefix_meetings(keyed, shingle_frequencies(keyed), percent).write.parquet(path)
+    met = spark.read.schema(MET_DDL).parquet(path)
+    nodes = met.where("same_as is not null").select("doc.doc_id", "same_as", "doc.n", "spread")
+    shared = met.where("shingle is not null").select("shingle", "parts", "open", "doc", "pivot")
+
+    # Around a very common shingle, the first documents of each of its groups meet again.
     heads = shared.where("parts > 1 and doc.doc_id = pivot.doc_id").select("doc", F.min("doc").over(Window.partitionBy("shingle")).alias("pivot"))
     stars = pairs_of(shared.select("doc", "pivot").union(heads), "pivot", "doc", percent)
 
@@ -225,15 +321,16 @@ def similar_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     path = fresh_dir(spark, "similarity-links")
     links = lambda: spark.read.schema("a bigint, b bigint").parquet(path)
     check = PairCheck(keyed, nodes, percent)
+    open_shingles = shared.where("open").select("shingle", "doc")
     same.union(check.linked(stars)).write.parquet(path)
     for pairs in (several_pivots, other_pivots, all_between_components):
         groups = stored(components(links()), "groups")
-        placed = shared.join(groups, F.col("doc.doc_id") == F.col("node"), "left")
+        placed = open_shingles.join(groups, F.col("doc.doc_id") == F.col("node"), "left")
         placed = placed.select("shingle", "doc", F.coalesce("component", "doc.doc_id").alias("component"))
         # Components only grow, so a shingle whose documents are all in one needs no further look.
         mixed = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
         placed = stored(placed.join(mixed, "shingle", "left_semi"), "mixed")
-        shared = placed.select("shingle", "doc")
+        open_shingles = placed.select("shingle", "doc")
         check.linked(pairs(placed, percent)).write.mode("append").parquet(path)
     groups = stored(components(links()), "groups")
     out = nodes.join(groups, nodes["doc_id"] == groups["node"], "left").select(
