@@ -32,6 +32,7 @@ from shopflow.llm.shingles import shingle_set
 from shopflow.session import fresh_dir
 
 SKETCH_BITS, SKETCH_SLICES = 23, 64  # 8 million counters of shingle frequency, whatever the corpus
+PARTS_AT_ONCE = 64  # tasks whose counters are added together
 STEPS = 12
 HOT_ROWS = 20_000  # documents around one shingle per task
 SPREAD = 4  # shingles per hash range, on average; the counts of ranges bound an overlap
@@ -105,10 +106,12 @@ def shingle_frequencies(docs: DataFrame) -> np.ndarray:
     def add(frame: pd.DataFrame) -> pd.DataFrame:
         width = (1 << SKETCH_BITS) // SKETCH_SLICES
         total = sum(np.frombuffer(c, f"u{len(c) // width}").astype(np.int64) for c in frame["counts"])
-        return pd.DataFrame({"slice": frame["slice"][:1], "part": 0, "counts": [packed(total)]})
+        return pd.DataFrame({"slice": frame["slice"][:1], "part": frame["part"][:1] // PARTS_AT_ONCE, "counts": [packed(total)]})
 
     ddl = "slice int, part int, counts binary"
-    sums = docs.select("text").mapInPandas(count, ddl).groupBy("slice", F.expr("part % 64")).applyInPandas(add, ddl)
+    sums = docs.select("text").mapInPandas(count, ddl)
+    for _ in range(2):  # a tree of sums keeps each group small, however many tasks there were
+        sums = sums.groupBy("slice", F.expr(f"part div {PARTS_AT_ONCE}")).applyInPandas(add, ddl)
     rows = sums.groupBy("slice").applyInPandas(add, ddl).orderBy("slice").collect()
     width = (1 << SKETCH_BITS) // SKETCH_SLICES
     return np.concatenate([np.frombuffer(r["counts"], f"u{len(r['counts']) // width}") for r in rows]).astype(np.uint32)
