@@ -7,9 +7,8 @@ Keys are the unit counted: a user, a (user, category) pair or a
 Skew: a handful of accounts and one item carry a large share of all rows.
 Nothing here partitions raw rows by a single user or item: keyed results
 come from aggregations whose partial (map-side) step collapses a busy key
-before the shuffle, and the time-ordered funnel joins rows to per-key
-aggregates with hot keys handled on the map side (:mod:`.joins`) instead
-of a window over every row of a key.
+before the shuffle, and the time-ordered funnel is settled by the first and
+last times of each step instead of a window over every row of a key.
 """
 
 from __future__ import annotations
@@ -18,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.functions import ratio
-from shopflow.operators.joins import lookup_join
 from shopflow.operators.traffic import with_calendar
 
 KEY_LEVELS = {
@@ -32,6 +30,9 @@ STEP_NAMES = ("pv", "fav_cart", "buy")
 # Behaviour codes making up each funnel step.
 STEPS = (("pv",), ("fav", "cart"), ("buy",))
 
+# Tasks that share a key whose ordered funnel needs its rows again.
+SPREAD = 32
+
 
 def _step(i: int) -> Column:
     return F.col("behavior").isin(*STEPS[i])
@@ -136,34 +137,44 @@ def funnel_event_counts(clean: DataFrame) -> DataFrame:
     return _funnel_table(counts).drop("key_level")
 
 
-def ordered_steps(rows: DataFrame, keys: tuple[str, ...]) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Per key, the time each ordered funnel step is first reached.
+def steps_reached(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """``<keys>, reached``: how many ordered funnel steps (0 to 3) each key of ``rows`` reaches.
 
-    Step 1 at the key's earliest click; step 2 at its earliest favourite or
-    cart at or after step 1; step 3 at its earliest purchase at or after
-    step 2. Equal timestamps count as in order, and a cart before the first
-    click does not block a later cart. Returns three DataFrames of keys
-    reaching each step (with ``t1``, ``t2``, ``t3``).
+    Step 1 is the key's earliest click; step 2 its earliest favourite or
+    cart at or after step 1; step 3 a purchase at or after step 2. Equal
+    timestamps count as in order, and a cart before the first click does not
+    block a later cart.
 
-    Each step joins the next step's candidate rows to the previous step's
-    one-row-per-key times; :func:`lookup_join` keeps a key with a very
-    large share of the rows off a single task.
+    Step 3 needs a favourite or cart between the first click and the last
+    purchase. The first and last times of each step settle that, except where
+    one favourite or cart precedes the click and another follows the purchase.
+    Only the rows of those few keys are looked at again, spread over
+    ``SPREAD`` tasks per key so that a busy key is not left to one.
     """
+    keys = list(keys)
     base = rows.select(*keys, "behavior", "ts")
-    s1 = base.where(_step(0)).groupBy(*keys).agg(F.min("ts").alias("t1"))
-    s2 = (
-        lookup_join(base.where(_step(1)), s1, list(keys))
-        .where(F.col("ts") >= F.col("t1"))
-        .groupBy(*keys)
-        .agg(F.min("ts").alias("t2"))
+    click, first, last, bought = (F.col(c) for c in ("click", "first_between", "last_between", "last_buy"))
+    per_key = base.groupBy(*keys).agg(
+        F.min(F.when(_step(0), F.col("ts"))).alias("click"),
+        F.min(F.when(_step(1), F.col("ts"))).alias("first_between"),
+        F.max(F.when(_step(1), F.col("ts"))).alias("last_between"),
+        F.max(F.when(_step(2), F.col("ts"))).alias("last_buy"),
+    )
+    unsettled = per_key.where((first < click) & (click <= bought) & (bought < last)).select(
+        *keys, "click", "last_buy", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("slot")
     )
-    s3 = (
-        lookup_join(base.where(_step(2)), s2, list(keys))
-        .where(F.col("ts") >= F.col("t2"))
+    settled_by_rows = (
+        base.where(_step(1))
+        .withColumn("slot", F.pmod(F.hash("ts"), F.lit(SPREAD)))
+        .join(unsettled, [*keys, "slot"])
+        .where(F.col("ts").between(click, bought))
         .groupBy(*keys)
-        .agg(F.min("ts").alias("t3"))
+        .agg(F.lit(True).alias("found"))
     )
-    return s1, s2, s3
+    second = last >= click
+    third = F.coalesce("found", F.lit(False)) | (last <= bought) | ((first >= click) & (first <= bought))
+    reached = F.when(second & third, 3).when(second, 2).when(click.isNotNull(), 1).otherwise(0)
+    return per_key.join(settled_by_rows, keys, "left").select(*keys, reached.alias("reached"))
 
 
 def ordered_funnel(rows: DataFrame, levels: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
@@ -173,9 +184,8 @@ def ordered_funnel(rows: DataFrame, levels: dict[str, tuple[str, ...]] | None =
     with copies; level keys are id columns.
 
     Each funnel row is tagged once per level with that level's key (the
-    key's ids as one array), and a single chain of step joins runs on
-    ``(key_level, key)`` for all levels together, instead of one chain per
-    level re-reading the rows.
+    key's ids as one array), and one aggregation on ``(key_level, key)``
+    serves all levels together.
     """
     levels = levels or KEY_LEVELS
     per_level = F.array(
@@ -190,14 +200,8 @@ def ordered_funnel(rows: DataFrame, levels: dict[str, tuple[str, ...]] | None =
     tagged = rows.select(F.explode(per_level).alias("k"), "behavior", "ts").select(
         "k.key_level", "k.key", "behavior", "ts"
     )
-    s1, s2, s3 = ordered_steps(tagged, ("key_level", "key"))
-    union = (
-        s1.select("key_level", F.lit(1).alias("step"))
-        .unionByName(s2.select("key_level", F.lit(2).alias("step")))
-        .unionByName(s3.select("key_level", F.lit(3).alias("step")))
-    )
-    counts = union.groupBy("key_level").agg(
-        *[F.count_if(F.col("step") == i).alias(f"n{i}") for i in (1, 2, 3)]
+    counts = steps_reached(tagged, ("key_level", "key")).groupBy("key_level").agg(
+        *[F.count_if(F.col("reached") >= i).alias(f"n{i}") for i in (1, 2, 3)]
     )
     return _funnel_table(_fill_levels(counts, levels))
 
@@ -208,19 +212,8 @@ def category_funnel(rows: DataFrame) -> DataFrame:
     ``category_id, n_step1, n_step2, n_step3, rate_1_2, rate_2_3, rate_1_3``.
     Only rows of the category count. Accepts valid rows with copies.
     """
-    keys = ("category_id", "user_id")
-    s1, s2, s3 = ordered_steps(rows, keys)
-    # Every category with rows takes part as step 0, so categories nobody
-    # clicked come out of the same aggregation with zero counts; partial
-    # aggregation folds those rows before the shuffle.
-    tagged = (
-        rows.select("category_id", F.lit(0).alias("step"))
-        .unionByName(s1.select("category_id", F.lit(1).alias("step")))
-        .unionByName(s2.select("category_id", F.lit(2).alias("step")))
-        .unionByName(s3.select("category_id", F.lit(3).alias("step")))
-    )
-    out = tagged.groupBy("category_id").agg(
-        *[F.count_if(F.col("step") == i).cast("bigint").alias(f"n_step{i}") for i in (1, 2, 3)]
+    out = steps_reached(rows, ("category_id", "user_id")).groupBy("category_id").agg(
+        *[F.count_if(F.col("reached") >= i).cast("bigint").alias(f"n_step{i}") for i in (1, 2, 3)]
     )
     return out.withColumns(
         {
