@@ -127,6 +127,16 @@ def test_benchmark_leaks_with_changed_words(spark, make_docs):
     assert {(r["doc_id"], r["item_id"]) for r in got.collect()} == {(50, 0), (51, 1)}
 
 
+def test_every_copy_from_a_large_benchmark_is_found(spark, make_docs):
+    # Many distinct words, as in real text: each item needs directions of its own.
+    many = [a + b for a in VOCABULARY[:200] for b in VOCABULARY[200:400]]
+    texts = [random.Random(i).choices(many, k=40) for i in range(2100)]
+    items = [(i, " ".join(words[10:26])) for i, words in enumerate(texts)]
+    rows = [(i, " ".join(words)) for i, words in enumerate(texts)]
+    got = decontamination.benchmark_leaks(make_docs(rows), spark.createDataFrame(items, "item_id bigint, text string"))
+    assert sorted((r["doc_id"], r["item_id"]) for r in got.collect()) == [(i, i) for i, _ in items]
+
+
 def test_toxicity_on_held_out_rows(spark, make_docs):
     # Made-up insults mark the toxic half; the held-out rows write one in look-alike letters and digits.
     insult = ["grumbolt", "snarkwit"]
