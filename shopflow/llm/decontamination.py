@@ -3,7 +3,7 @@
 Passages are weighted by TF-IDF over the benchmark's rarer words. The benchmark is dealt into blocks, each with
 a latent space that holds all its items in full: the items' own vectors are sent once through the passages'
 covariance, and an orthonormal basis of both is kept (a block Krylov range finder). Passages near a benchmark
-item there are candidates. A candidate counts if the longest common subsequence of words covers most of the
+item there are candidates, and so are those that hold much of it beside weightier words. A candidate counts if the longest common subsequence of words covers most of the
 item, or a good part of it together with the item's answer.
 """
 
@@ -27,6 +27,7 @@ BLOCK_ITEMS = 256  # share a latent space, where each has a direction of its own
 BLOCKS_AT_ONCE = 8  # are held by a task; more take further passes over the documents
 COMMON_SHARE = 0.05  # words in a larger share of documents say nothing about an item
 MIN_COSINE = 0.4
+MIN_HELD = 0.35  # of an item's weight; some passage holds half of a copy, whatever stands beside it
 MIN_COVERED = 0.7  # of an item's words, in order
 MIN_COVERED_WITH_ANSWER = 0.55
 SLICES = 64
@@ -219,22 +220,24 @@ def basis_of(columns: np.ndarray) -> np.ndarray:
 
 
 class Target(NamedTuple):
-    """What a task needs to find a block's items: words and items in the latent space, and the least words of a passage."""
+    """What a task needs to find a block's items: words and items in the latent space, and what a passage must hold at least."""
 
     items: list[Item]
     own: np.ndarray
     places: np.ndarray
     latent: np.ndarray
     squares: np.ndarray
+    enough: np.ndarray
     least: int
 
 
 def target(block: Block, basis: np.ndarray) -> Target:
     latent = block.vectors @ basis
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-    # Words of an item that a passage needs at least for the cosine: all may have the largest weight.
-    least = max(1, int(np.ceil(MIN_COSINE**2 * float((block.vectors**2).sum(axis=1).min() / block.weight.max() ** 2))))
-    return Target(block.items, block.own, basis * block.weight[:, None], latent, block.weight**2, least)
+    lengths = np.linalg.norm(block.vectors, axis=1)
+    # Words of an item that a passage needs at least: all may have the largest weight.
+    least = max(1, int(np.ceil(min(MIN_COSINE**2, MIN_HELD) * float(lengths.min() / block.weight.max()) ** 2)))
+    return Target(block.items, block.own, basis * block.weight[:, None], latent, block.weight**2, MIN_HELD * lengths, least)
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -288,10 +291,10 @@ def leaks_of(docs: DataFrame, items: list[Item], n_docs: int, seen: dict[bytes,
 
 
 def candidates(found: Passages, block: Target) -> Iterator[tuple[int, int, int]]:
-    """Text and start of each passage near an item, and the item's place in the block."""
+    """Text and start of each passage near an item or with much of it, and the item's place in the block."""
     for low in range(0, len(found.ends), PASSAGES_AT_ONCE):
         high = min(low + PASSAGES_AT_ONCE, len(found.ends))
         norms = np.sqrt(summed(found, low, high, block.squares))
-        cosines = summed(found, low, high, block.places) @ block.latent.T
-        for i, j in zip(*np.nonzero(cosines >= MIN_COSINE * norms[:, None]), strict=True):
+        along = summed(found, low, high, block.places) @ block.latent.T
+        for i, j in zip(*np.nonzero(along >= np.minimum(MIN_COSINE * norms[:, None], block.enough)), strict=True):
             yield int(found.text[low + i]), int(found.start[low + i]), int(j)

@@ -137,6 +137,15 @@ def test_every_copy_from_a_large_benchmark_is_found(spark, make_docs):
     assert sorted((r["doc_id"], r["item_id"]) for r in got.collect()) == [(i, i) for i, _ in items]
 
 
+def test_widely_copied_item_is_found_beside_rarer_words(spark, make_docs):
+    # The first item stands in a third of all documents, each time amid words of other items.
+    items = [(i, prose(16, 40_000 + i)) for i in range(60)]
+    beside = [random.Random(i).sample([w for _, text in items[1:] for w in text.split()], 32) for i in range(300)]
+    rows = [(i, " ".join(words[:16] + (items[0][1].split() if i % 3 == 0 else []) + words[16:])) for i, words in enumerate(beside)]
+    got = decontamination.benchmark_leaks(make_docs(rows), spark.createDataFrame(items, "item_id bigint, text string"))
+    assert {r["doc_id"] for r in got.where("item_id = 0").collect()} == set(range(0, 300, 3))
+
+
 def test_toxicity_on_held_out_rows(spark, make_docs):
     # Made-up insults mark the toxic half; the held-out rows write one in look-alike letters and digits.
     insult = ["grumbolt", "snarkwit"]
