@@ -62,7 +62,7 @@ Item = tuple[int, list[bytes], list[bytes]]
 def read_items(benchmark: DataFrame) -> list[Item]:
     """``item_id``, words and answer words of each item; the last sentence stands for a missing ``answer``.
 
-    Long items are cut into passages. The benchmark is a bounded table; more than ``MAX_ITEMS`` rows raise.
+    Long items are cut into passages that overlap by half, the last up to the item's end. The benchmark is a bounded table; more than ``MAX_ITEMS`` rows raise.
     """
     answer = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit(None).cast("string")
     rows = benchmark.select("item_id", "text", answer.alias("answer")).limit(MAX_ITEMS + 1).collect()
@@ -72,12 +72,11 @@ def read_items(benchmark: DataFrame) -> list[Item]:
     for row in rows:
         words = words_of(row["text"])
         last = words_of((row["text"] or "").strip().rstrip(".!?").rsplit(".", 1)[-1]) if row["answer"] is None else words_of(row["answer"])
-        for at in range(0, max(1, len(words) - PASSAGE_WORDS // 2), PASSAGE_WORDS):
-            part = words[at : at + PASSAGE_WORDS] if len(words) > 3 * PASSAGE_WORDS // 2 else words
-            if part:
-                items.append((row["item_id"], part, last))
-            if part is words:
-                break
+        if len(words) > 3 * PASSAGE_WORDS // 2:
+            end = len(words) - PASSAGE_WORDS
+            items += [(row["item_id"], words[at : at + PASSAGE_WORDS], last) for at in [*range(0, end, STEP_WORDS), end]]
+        elif words:
+            items.append((row["item_id"], words, last))
     return items
 
 

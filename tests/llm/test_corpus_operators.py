@@ -146,6 +146,15 @@ def test_widely_copied_item_is_found_beside_rarer_words(spark, make_docs):
     assert {r["doc_id"] for r in got.where("item_id = 0").collect()} == set(range(0, 300, 3))
 
 
+def test_quotes_from_any_part_of_a_long_item_are_found(spark, make_docs):
+    words = prose(164, 50_000).split()
+    quotes = [words[at : at + 44] for at in range(0, 121, 8)]
+    rows = [(i, prose(60, 51_000 + i) + " " + " ".join(quote) + " " + prose(60, 52_000 + i)) for i, quote in enumerate(quotes)]
+    rows += [(100 + i, prose(150, 53_000 + i)) for i in range(400)]
+    got = decontamination.benchmark_leaks(make_docs(rows), spark.createDataFrame([(1, " ".join(words))], "item_id bigint, text string"))
+    assert sorted(r["doc_id"] for r in got.collect()) == list(range(len(quotes)))
+
+
 def test_toxicity_on_held_out_rows(spark, make_docs):
     # Made-up insults mark the toxic half; the held-out rows write one in look-alike letters and digits.
     insult = ["grumbolt", "snarkwit"]
