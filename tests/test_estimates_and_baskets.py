@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import duckdb_rows
-from conftest import sf_dir
+from table_folders import sf_dir
 from shopflow.plans import reports
 from shopflow.plans.sql import over_clean_log
 

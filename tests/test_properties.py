@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from table_folders import sf_dir
 from shopflow.operators import cleaning, dashboard, funnels, traffic
 from shopflow.plans import reports
 from shopflow.schema import BEHAVIOR_LOG_SCHEMA, CANONICAL_SCHEMA, local_date_to_epoch

@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same_rows
-from conftest import sf_dir
+from table_folders import sf_dir
 from shopflow.plans import reports
 from shopflow.plans.sql import available, reference_sql
 

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from table_folders import sf_dir
 from shopflow.operators import revenue
 from shopflow.schema import BEHAVIOR_CODES_SCHEMA, PARTNER_EVENTS_SCHEMA
 from shopflow.sources import partner, tables
