@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.llm import (
+    conversation_repair,
     decontamination,
     fingerprints,
     line_dedup,
     packing,
+    periodic_runs,
     private_data,
+    simhash,
     similarity_join,
     token_archive,
     token_counts,
@@ -119,3 +122,42 @@ def documents_with_private_data(spark: SparkSession, base_dir: str) -> DataFrame
         F.sha2(F.array_join(F.transform("base", place), ","), 256).alias("base_sha256"),
         F.array_join(F.transform(F.sort_array(F.concat(bare("base"), bare("added"))), place), ",").alias("spans"),
     )
+
+
+def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document's fingerprint and its group of documents whose fingerprints differ in three bits at most."""
+    found = simhash.near_copies(documents(spark, base_dir))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Per document how many runs of repeated words it has, the longest of them, and digests of all runs and of what stays.
+
+    Of equally long runs, the one that starts first counts, then the one with the smaller period. Without runs,
+    the longest is null.
+    """
+    longest = lambda run: F.struct(-run["length"], run["start"], run["period"])
+    first = F.array_min(F.transform("runs", longest))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    found = periodic_runs.periodic_runs(docs).withColumn("first", first)
+    length, period = -F.col("first.col1"), F.col("first.period")
+    return found.select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), F.col("first.start").alias("start"), length.alias("length"), period.alias("period"),
+        F.floor(1000 * length / period).cast("bigint").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def repair_report(messages: DataFrame, conv_ids: DataFrame) -> DataFrame:
+    """Faults, cheapest repair and a digest of the repaired text of every conversation in ``conv_ids``.
+
+    Conversations without messages have no faults and an empty text.
+    """
+    found = conversation_repair.repaired_conversations(messages)
+    text = F.array_join(F.transform("messages", lambda m: F.concat(m["role"], F.lit(":"), m["text"])), "\n")
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    all_ids = conv_ids.select(F.col("conv_id").cast("bigint")).distinct()
+    return all_ids.join(found, "conv_id", "left").select(
+        "conv_id", *[F.coalesce(name, F.lit(0)).cast("bigint").alias(name) for name in counts],
+        F.coalesce("audit", F.lit("")).alias("audit"), F.sha2(F.coalesce(text, F.lit("")), 256).alias("repaired_sha256"),
+    )
