@@ -13,11 +13,14 @@ last times of each step instead of a window over every row of a key.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.functions import ratio
 from shopflow.operators.traffic import with_calendar
+from shopflow.session import materialize
 
 KEY_LEVELS = {
     "user": ("user_id",),
@@ -360,6 +363,22 @@ def repurchase_trend_cumulative(clean: DataFrame, min_purchases: int = 2, period
     return out.withColumn("rate", ratio("n_repeat", "n_base"))
 
 
+def repurchase_trend_by_period(clean: DataFrame) -> DataFrame:
+    """``period, period_start, cumulative, n_base, n_repeat, rate`` for every day, week and month with any row.
+
+    Within the period (:func:`repurchase_trend`) and up to its end (:func:`repurchase_trend_cumulative`). The
+    rows are cleaned once for all six trends. Needs the clean log.
+    """
+    rows = materialize(clean.select("user_id", "behavior", "ts"))
+    parts = []
+    for name, column in (("day", "event_date"), ("week", "week_start"), ("month", "month_start")):
+        for cumulative, trend in ((False, repurchase_trend(rows, column)), (True, repurchase_trend_cumulative(rows, period=column))):
+            parts.append(trend.select(
+                F.lit(name).alias("period"), F.col(column).alias("period_start"), F.lit(cumulative).alias("cumulative"), "n_base", "n_repeat", "rate"
+            ))
+    return functools.reduce(DataFrame.unionByName, parts)
+
+
 def category_repurchase_rate(clean: DataFrame, min_purchases: int = 2) -> DataFrame:
     """``category_id, n_base, n_repeat, rate`` for categories with a purchase.
 

@@ -291,3 +291,15 @@ def user_concentration(clean: DataFrame, top_pcts: tuple[int, ...] = (15, 40)) -
         ratio("t_events", e).alias("event_share"),
         ratio("t_buys", b).alias("purchase_share"),
     )
+
+
+def measure_histograms(summary: DataFrame, widths: dict[str, int]) -> DataFrame:
+    """``measure, bin_start, bin_end, n_users``: users by each measure of a :func:`user_summary`.
+
+    ``widths`` gives the width of each measure's half-open bins. Only bins that hold a user appear; users with
+    value 0 are counted too.
+    """
+    one = lambda name, width: F.struct(F.lit(name).alias("measure"), (F.floor(F.col(name) / width) * width).cast("bigint").alias("bin_start"), F.lit(width).alias("width"))
+    bins = summary.select(F.inline(F.array(*[one(name, width) for name, width in widths.items()])))
+    counts = bins.groupBy("measure", "bin_start", "width").agg(F.count(F.lit(1)).alias("n_users"))
+    return counts.select("measure", "bin_start", (F.col("bin_start") + F.col("width")).alias("bin_end"), "n_users")

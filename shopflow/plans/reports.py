@@ -20,20 +20,24 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopflow.functions import instant_to_local
 from shopflow.operators import (
     approx,
     baskets,
     cleaning,
     dashboard,
+    forecasts,
     funnels,
     items,
+    journeys,
     recommend,
     revenue,
+    revisions,
     traffic,
     users,
 )
-from shopflow.plans import jobs
-from shopflow.schema import CANONICAL_COLUMNS, DEFAULT_RULES, ShopRules
+from shopflow.plans import jobs, loading
+from shopflow.schema import DEFAULT_RULES, ShopRules
 from shopflow.session import job_dir
 from shopflow.sources import landing, partner, tables
 
@@ -174,13 +178,7 @@ def parse_behavior_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def load_csv_to_behavior_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parse, clean and store landed CSV lines as the date-partitioned behaviour table."""
     out = job_dir(spark, "csv_behavior", _tag(base_dir))
-    return jobs.load_lines_to_table(
-        tables.batch_manifest(spark, base_dir),
-        tables.behavior_lines(spark, base_dir),
-        f"{out}/table",
-        f"{out}/quarantine",
-        RULES,
-    )
+    return loading.load_batches(tables.batch_manifest(spark, base_dir), tables.behavior_lines(spark, base_dir), out, RULES)
 
 
 def batch_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -228,8 +226,8 @@ def active_days_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def date_hour_heatmap(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Events and purchases of every hour of every date."""
-    return traffic.date_hour_heatmap(clean_log(spark, base_dir))
+    """Events of every hour of every date."""
+    return traffic.date_hour_heatmap(clean_log(spark, base_dir)).drop("n_buy")
 
 
 def monthly_repurchase_trend(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -302,6 +300,11 @@ def repurchase_trend_cumulative(spark: SparkSession, base_dir: str) -> DataFrame
     return funnels.repurchase_trend_cumulative(clean_log(spark, base_dir))
 
 
+def repurchase_trend_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Repurchase by day, week and month, within each period and up to its end."""
+    return funnels.repurchase_trend_by_period(clean_log(spark, base_dir))
+
+
 def category_repurchase_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     return funnels.category_repurchase_rate(clean_log(spark, base_dir))
 
@@ -329,6 +332,31 @@ def user_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return users.user_summary(clean_log(spark, base_dir))
 
 
+def user_measure_histograms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users by active days, clicks, favourites, cart adds and purchases."""
+    widths = {"active_days": 1, "n_pv": 10, "n_fav": 1, "n_cart": 1, "n_buy": 1}
+    return users.measure_histograms(users.user_summary(clean_log(spark, base_dir)), widths)
+
+
+def build_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Visits of each user, separated by more than 30 minutes without activity."""
+    return journeys.build_sessions(clean_log(spark, base_dir), gap_minutes=30)
+
+
+def attribute_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Purchases by the source and channel of the click that led to them."""
+    return journeys.attribute_purchases(valid_rows(spark, base_dir), partner_rows(spark, base_dir))
+
+
+# The log's last full week: models learn from the rows before it and are measured on it.
+LAST_WEEK = "2025-04-07"
+
+
+def predict_next_week_buyers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely each known user is to buy in the coming week, and whether they did."""
+    return forecasts.predicted_and_actual_buyers(clean_log(spark, base_dir), LAST_WEEK)
+
+
 def rfm_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     return users.rfm_metrics(clean_log(spark, base_dir))
 
@@ -397,6 +425,15 @@ def daily_metrics_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.store_daily_report(clean_log(spark, base_dir), path)
 
 
+def nightly_report_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bring the nightly report up to date with the log and show how far each date's first figures moved."""
+    log, folder = tables.behavior_log(spark, base_dir), job_dir(spark, "nightly_report", _tag(base_dir))
+    last = log.agg(F.max("received_at")).select(F.date_add(F.to_date(instant_to_local(F.col("max(received_at)"), RULES.tz)), 1)).first()[0]
+    if last is not None:
+        jobs.nightly_report(log, folder, last.isoformat(), RULES)
+    return revisions.revision_summary(jobs.report_revisions(spark, folder))
+
+
 def export_daily_report_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     """Export the daily report as CSV and return the folder read back."""
     path = job_dir(spark, "daily_metrics_csv", _tag(base_dir))
@@ -425,6 +462,11 @@ def recommend_items(spark: SparkSession, base_dir: str) -> DataFrame:
     return recommend.recommend_items(rows, similarity, ("buy",), k=10)
 
 
+def backtest_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Item-based recommendations and the most bought items, each against the last week's purchases."""
+    return forecasts.backtest_recommendations(clean_log(spark, base_dir), LAST_WEEK)
+
+
 def als_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ten items per user from implicit-feedback matrix factorisation."""
     return recommend.als_recommendations(clean_log(spark, base_dir), k=10)
@@ -463,7 +505,3 @@ def approx_user_activity_quantiles(spark: SparkSession, base_dir: str) -> DataFr
 
 def sample_users(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx.sample_users(clean_log(spark, base_dir), fraction=0.1)
-
-
-def canonical(df: DataFrame) -> DataFrame:
-    return df.select(*CANONICAL_COLUMNS)

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("behavior_log", "batch_manifest", "behavior_lines", "partner_events", "behavior_codes")
+TABLES = ("behavior_log", "batch_manifest", "behavior_lines", "partner_events", "behavior_codes", "events", "part")
 
 
 def duckdb_rows(base_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
