@@ -36,7 +36,7 @@ from shopflow.operators import (
     traffic,
     users,
 )
-from shopflow.plans import jobs, loading
+from shopflow.plans import jobs, loading, unified
 from shopflow.schema import DEFAULT_RULES, ShopRules
 from shopflow.session import job_dir
 from shopflow.sources import landing, partner, tables
@@ -139,8 +139,11 @@ def bind_partner_events(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def unified_behavior_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Shop log and partner feed merged without double counting."""
-    return partner.unified_behavior_table(valid_rows(spark, base_dir), partner_rows(spark, base_dir))
+    """Merge the shop log and the partner feed into the stored behaviour table, without double counting."""
+    path = job_dir(spark, "unified_behavior", _tag(base_dir))
+    unified.merge_source(valid_rows(spark, base_dir), "log", path)
+    unified.merge_source(partner_rows(spark, base_dir), "partner", path)
+    return unified.unified_rows(spark, path)
 
 
 def refund_adjusted_revenue(spark: SparkSession, base_dir: str) -> DataFrame:

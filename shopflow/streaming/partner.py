@@ -1,55 +1,61 @@
-"""Streaming upsert of the partner event feed.
-
-The feed is at-least-once: an event may be delivered again, later, with a
-changed action or quantity, and deliveries may arrive out of order. The
-table keeps, per ``event_id``, the delivery with the latest ``sent_at``,
-mapped onto the canonical schema as the batch binding does; an event whose
-winning delivery maps to nothing has no row, even if an earlier delivery
-did.
-
-Each micro-batch is merged by ``event_id``: its own deliveries are reduced
-to one per event and stored under the batch's id (an idempotent write, so a
-replayed batch replaces itself). The table is read by resolving the stored
-deliveries per ``event_id`` (merge on read): one aggregation whose partial
-step collapses each file's events before the shuffle. Writing costs only
-the batch, not the table, so merges stay cheap as the table grows;
-:func:`compact_deliveries` rewrites the resolved deliveries as one snapshot
-when reads should get cheaper.
+"""Streaming upsert of the partner feed: a stored table of the latest delivery of every event.
+
+Each micro-batch is stored in one place of a ring, so writing costs only the batch. After every ``MERGE_EVERY``
+batches they are merged into the table by ``event_id``; readers add the few batches since. The table has two
+places too. A merge writes its new state to the one not in use, and readers take the one with the later
+version. What is in use is never overwritten, and a batch replayed after a failure replaces itself.
+
+A delivery that maps to no shop event stays as the event's latest: readers then find no row for it, and an older
+delivery that arrives late cannot bring the row back.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopflow.schema import DEFAULT_RULES, ShopRules
 from shopflow.sources import partner
-from shopflow.streaming.behavior import start_batch_query
+from shopflow.sources.stored import read_rows
+from shopflow.sources.writers import write_partitioned
+
+MERGE_EVERY = 16
+DELIVERY_DDL = (
+    "event_id bigint, sent_at timestamp, action string, attrs string, member_id bigint, sku_id bigint, category_id bigint,"
+    " occurred_at timestamp, version bigint, place int"
+)
+
+
+def merged_version(table: DataFrame) -> tuple[int, int]:
+    """The last micro-batch in the merged ``table`` and the place that holds its state; -1 and 1 before any merge."""
+    return tuple(table.agg(F.max(F.struct("version", "place")).alias("now")).first()["now"] or (-1, 1))
 
-DELIVERY_COLUMNS = ("event_id", "sent_at", "action", "attrs", "member_id", "sku_id", "category_id", "occurred_at")
 
+def latest_deliveries(spark: SparkSession, path: str) -> DataFrame:
+    """The latest delivery of every event that was merged into ``path`` so far."""
+    table, recent = (read_rows(spark, f"{path}/{name}", DELIVERY_DDL, "event_id") for name in ("table", "recent"))
+    version, place = merged_version(table)
+    return partner.latest_deliveries(table.where(F.col("place") == place).union(recent.where(F.col("version") > version)))
 
-def start_partner_upsert(
-    stream: DataFrame, deliveries_path: str, checkpoint: str, trigger: dict | None = None
-) -> StreamingQuery:
-    """Merge each micro-batch of the feed into the delivery store at ``deliveries_path``."""
-    return start_batch_query(stream, deliveries_path, partner.latest_deliveries, checkpoint, trigger)
 
+def merge_deliveries(deliveries: DataFrame, batch_id: int, path: str) -> None:
+    """Merge the ``deliveries`` of a micro-batch into ``path`` by ``event_id``; of each event, the one sent last stays."""
+    spark, version = deliveries.sparkSession, F.lit(batch_id).cast("bigint").alias("version")
+    # The ring is long enough to make up for a merge that was lost.
+    ring = F.lit(batch_id % (2 * MERGE_EVERY)).alias("place")
+    write_partitioned(partner.latest_deliveries(deliveries).select("*", version, ring), f"{path}/recent", "place")
+    merged, place = merged_version(read_rows(spark, f"{path}/table", DELIVERY_DDL, "event_id"))
+    if batch_id - merged >= MERGE_EVERY:
+        write_partitioned(latest_deliveries(spark, path).select("*", version, F.lit(1 - place).alias("place")), f"{path}/table", "place")
 
-def partner_table(stored: DataFrame, codes: DataFrame, rules: ShopRules = DEFAULT_RULES) -> DataFrame:
-    """The canonical partner table from stored deliveries: the latest per event, mapped."""
-    resolved = partner.latest_deliveries(stored.select(*DELIVERY_COLUMNS))
-    return partner.map_partner_events(resolved, codes, rules)
 
+def partner_table(spark: SparkSession, path: str, codes: DataFrame, rules: ShopRules = DEFAULT_RULES) -> DataFrame:
+    """The canonical partner events of the table at ``path``: the latest delivery of each, mapped."""
+    return partner.map_partner_events(latest_deliveries(spark, path), codes, rules)
 
-def compact_deliveries(stored: DataFrame, snapshot_path: str) -> None:
-    """Write the winning delivery of every event to ``snapshot_path`` (replacing it).
 
-    The snapshot holds one row per event and reads back as a store of its
-    own, stamped with batch id -1.
-    """
-    resolved = partner.latest_deliveries(stored.select(*DELIVERY_COLUMNS))
-    resolved.withColumn("batch_id", F.lit(-1).cast("bigint")).write.mode("overwrite").partitionBy(
-        "batch_id"
-    ).parquet(snapshot_path)
+def start_partner_upsert(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Merge every micro-batch of the partner feed into the table at ``path``."""
+    writer = stream.writeStream.foreachBatch(lambda batch, number: merge_deliveries(batch, number, path)).option("checkpointLocation", checkpoint)
+    return (writer.trigger(**trigger) if trigger else writer).start()
