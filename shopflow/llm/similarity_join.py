@@ -29,6 +29,7 @@ from pyspark.sql.types import LongType
 
 from shopflow.llm.components import components
 from shopflow.llm.shingles import shingle_set
+from shopflow.llm.workers import release_memory
 from shopflow.session import fresh_dir
 
 SKETCH_BITS, SKETCH_SLICES = 23, 64  # 8 million counters of shingle frequency, whatever the corpus
@@ -37,8 +38,9 @@ STEPS = 12
 HOT_ROWS = 20_000  # documents around one shingle per task
 SPREAD = 4  # shingles per hash range, on average; the counts of ranges bound an overlap
 PIVOTS = 8
+BITMAP_BITS = 1 << 27  # 16 MB for the ids of the documents that are compared
 TEXTS_AT_ONCE = 500  # bounds the memory of a task
-PLACES_AT_ONCE = 2_000_000  # places of prefix shingles packed together
+PLACES_AT_ONCE = 1_000_000  # places of prefix shingles packed together
 PLACES_PER_RANGE = 500_000  # about how many places meet in one group
 
 MEMBER = "struct<doc_id: bigint, n: int, rest: int>"  # of those that meet at a shingle
@@ -92,6 +94,7 @@ def shingle_frequencies(docs: DataFrame) -> np.ndarray:
     """About how many documents have a shingle, by the first bits of its hash; counted over all documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
+        release_memory()
         total = np.zeros(1 << SKETCH_BITS, np.uint32)
         for frame in batches:
             for text in frame["text"]:
@@ -202,6 +205,7 @@ def prefix_meetings(docs: DataFrame, frequencies: np.ndarray, percent: int) -> D
         return pd.DataFrame(rows, columns=["range", "part", "places"]).assign(doc_id=None, same_as=None, n=None, spread=None)
 
     def send(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        release_memory()
         common, seen, held, waiting = shared.value, {}, [], 0
         for frame in frames:
             for at in range(0, len(frame), TEXTS_AT_ONCE):
@@ -242,6 +246,20 @@ def shared_shingles(sets_a: pd.Series, sets_b: pd.Series) -> pd.Series:
     return pd.Series([len(np.intersect1d(hashes(a), hashes(b))) for a, b in zip(sets_a, sets_b, strict=True)], dtype="int64")
 
 
+def mostly(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is in ``ids``, and a few others.
+
+    A bitmap of hashed ids, of one size whatever the corpus, tells them apart where they are read, so that no
+    text is shuffled.
+    """
+    spot = F.pmod(F.xxhash64("doc_id"), F.lit(BITMAP_BITS)) + 1
+    bitmap = ids.groupBy(F.bitmap_bucket_number(spot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(spot)).alias("bits"))
+    bit = F.bitmap_bit_position(spot).cast("int")
+    octet = F.conv(F.hex(F.substring("bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    placed = docs.withColumn("bucket", F.bitmap_bucket_number(spot)).join(F.broadcast(bitmap), "bucket")
+    return placed.where(F.getbit(octet, bit % 8) == 1).select(*docs.columns)
+
+
 def members(pairs: DataFrame) -> DataFrame:
     """The distinct documents of ``pairs``."""
     return pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
@@ -279,7 +297,7 @@ class PairCheck:
         return stored(sized.where(possible("n_a", "n_b", "spread_a", "spread_b")).select("a", "b"), "likely-pairs")
 
     def sets_of(self, pairs: DataFrame) -> DataFrame:
-        """The shingle sets of the documents of ``pairs``, stored."""
+        """The shingle sets of the documents of ``pairs``, and of a few others, stored."""
 
         def to_sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for frame in frames:
@@ -287,7 +305,7 @@ class PairCheck:
                     some = frame.iloc[at : at + TEXTS_AT_ONCE]
                     yield pd.DataFrame({"doc_id": some["doc_id"], "shingles": [as_bytes(shingle_set(t)) for t in some["text"]]})
 
-        texts = self.docs.join(members(pairs), "doc_id", "left_semi")
+        texts = mostly(self.docs, members(pairs))
         return stored(texts.mapInPandas(to_sets, "doc_id bigint, shingles binary"), "sets")
 
     def linked(self, pairs: DataFrame) -> DataFrame:

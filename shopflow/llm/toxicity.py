@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopflow.llm.workers import release_memory
+
 # Letters of Cyrillic and Greek that look like Latin ones, then digits and signs used in place of letters.
 LOOK_ALIKE = dict(zip("асеорхуіјѕһкмтвнαεικνορτυχ", "aceopxyijshkmtbhaeiknoptux", strict=True))
 STANDS_FOR = dict(zip("013457@$!", "oleastasi", strict=True))
@@ -87,6 +89,7 @@ def count_features(examples: DataFrame, features) -> DataFrame:
     """``feature, toxic, clean``: labelled documents that have each of the ``features`` of their text."""
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        release_memory()
         for frame in frames:
             for at in range(0, len(frame), 2000):
                 some, seen = frame.iloc[at : at + 2000], (Counter(), Counter())
@@ -160,6 +163,7 @@ def fit_curve(model: ToxicityModel, density: np.ndarray, toxic: np.ndarray) -> T
 def with_density(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     @F.pandas_udf("double")
     def density(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        release_memory()
         automaton = model.automaton()
         for texts in batches:
             yield pd.Series([model.density(automaton, text) for text in texts], dtype="float64")
@@ -172,6 +176,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "toxicity
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        release_memory()
         automaton = model.automaton()
         for texts in batches:
             yield pd.Series([model.score(model.density(automaton, text)) for text in texts], dtype="float64")
