@@ -81,7 +81,7 @@ def test_runs_equal_brute_force():
 
 def test_long_texts_of_few_words():
     assert periodic_runs.find_runs([b"x"] * 50_000) == [(0, 50_000, 1)]
-    line = "the same line again ".split() * 1  # repeated, but never four times in a row
+    line = "the same line again".split()  # repeated, but never four times in a row
     assert periodic_runs.find_runs([w.encode() for i in range(5000) for w in [*line, str(i)]]) == []
 
 
