@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -111,3 +113,47 @@ def predicted_and_actual_buyers(clean: DataFrame, day: str, days: int = 7) -> Da
     """``user_id, score, bought``: :func:`predict_buyers` beside whether the user did buy in those days."""
     bought = buyers_between(clean, day, 0, days).withColumn("bought", F.lit(True))
     return predict_buyers(clean, day, days).join(bought, "user_id", "left").fillna(False, ["bought"])
+
+
+HALF_LIVES = (3, 7, 14, 28, 365)  # days after which a purchase counts half as much for a category's level
+
+
+def demand_levels(daily: DataFrame, day: dt.date, days: int) -> DataFrame:
+    """``category_id, event_date, by_half_life``: expected purchases on ``days`` dates from ``day``, from earlier rows alone.
+
+    A category's level is its weighted mean of purchases a day, one for each of ``HALF_LIVES``. It is multiplied by how far
+    the whole shop's purchases on that weekday lie from its average day, since single categories sell too little
+    to show a week's shape. ``daily`` holds ``category_id, event_date, n``.
+    """
+    earlier = daily.where(F.col("event_date") < F.lit(day))
+    totals = {row.event_date: row.n for row in earlier.groupBy("event_date").agg(F.sum("n").alias("n")).collect()}  # a row a date
+    ages = range(1, (day - min(totals)).days + 1) if totals else ()
+    weight = lambda age, life: 0.5 ** (age / life)
+    weekly = lambda ahead: [totals.get(day - dt.timedelta(age), 0) for age in ages if (age + ahead) % 7 == 0]
+    mean = sum(totals.values()) / max(len(ages), 1)
+    shapes = [sum(same) / len(same) / mean if (same := weekly(ahead)) else 1.0 for ahead in range(days)]
+    age = F.date_diff(F.lit(day), "event_date")
+    levels = [F.sum(F.col("n") * F.pow(F.lit(0.5), age / life)) / sum(weight(a, life) for a in ages) if ages else F.lit(0.0) for life in HALF_LIVES]
+    per_category = earlier.groupBy("category_id").agg(F.array(*levels).alias("levels"))
+    dates = F.array(*[F.struct(F.lit(day + dt.timedelta(ahead)).alias("event_date"), F.lit(shape).alias("shape")) for ahead, shape in enumerate(shapes)])
+    return per_category.select("category_id", "levels", F.explode(dates).alias("on")).select(
+        "category_id", "on.event_date", F.transform("levels", lambda level: level * F.col("on.shape")).alias("by_half_life")
+    )
+
+
+def forecast_category_demand(clean: DataFrame, day: str, days: int = 7) -> DataFrame:
+    """``category_id, event_date, forecast, n_purchases``: expected and actual purchases on ``days`` dates from ``day``.
+
+    Covers every category bought before ``day``. How fast old purchases lose weight is learned: the half-life is
+    taken that would have forecast the ``days`` dates before ``day`` best. Later rows only fill ``n_purchases``.
+    Needs the clean log.
+    """
+    start = dt.date.fromisoformat(day)
+    daily = materialize(clean.where("behavior = 'buy'").groupBy("category_id", F.to_date("ts").alias("event_date")).agg(F.count(F.lit(1)).alias("n")))
+    actual = lambda expected: expected.join(daily, ["category_id", "event_date"], "left").fillna(0, ["n"])
+    trial = actual(demand_levels(daily, start - dt.timedelta(days), days))
+    errors = trial.agg(*[F.sum(F.pow(F.col("by_half_life")[i] - F.col("n"), F.lit(2))) for i in range(len(HALF_LIVES))]).first()
+    best = min(range(len(HALF_LIVES)), key=lambda i: (errors[i] or 0, -i))
+    return actual(demand_levels(daily, start, days)).select(
+        "category_id", "event_date", F.col("by_half_life")[best].alias("forecast"), F.col("n").alias("n_purchases")
+    )

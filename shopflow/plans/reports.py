@@ -24,22 +24,25 @@ from shopflow.functions import instant_to_local
 from shopflow.operators import (
     approx,
     baskets,
+    carts,
     cleaning,
     dashboard,
     forecasts,
     funnels,
     items,
     journeys,
+    reach,
     recommend,
     revenue,
     revisions,
+    sequences,
     traffic,
     users,
 )
 from shopflow.plans import jobs, loading, unified
 from shopflow.schema import DEFAULT_RULES, ShopRules
 from shopflow.session import job_dir
-from shopflow.sources import landing, partner, tables
+from shopflow.sources import landing, partner, partner_changes, tables
 
 RULES = DEFAULT_RULES
 
@@ -360,6 +363,21 @@ def predict_next_week_buyers(spark: SparkSession, base_dir: str) -> DataFrame:
     return forecasts.predicted_and_actual_buyers(clean_log(spark, base_dir), LAST_WEEK)
 
 
+def cart_purchase_timing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many carted items are still unbought after each hour."""
+    return carts.purchase_timing(valid_rows(spark, base_dir), RULES.end)
+
+
+def cart_substitutes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Items of the same category bought within a week instead of those left in the cart."""
+    return carts.cart_substitutes(valid_rows(spark, base_dir), within_days=7)
+
+
+def purchase_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Categories that at least 5 buyers and 0.5% of all buyers bought one after another."""
+    return sequences.purchase_sequences(valid_rows(spark, base_dir), min_support="0.005", min_buyers=5)
+
+
 def rfm_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     return users.rfm_metrics(clean_log(spark, base_dir))
 
@@ -399,6 +417,11 @@ def top_items_per_category(spark: SparkSession, base_dir: str) -> DataFrame:
     return items.top_items_per_category(clean_log(spark, base_dir), ("pv",), k=3)
 
 
+def forecast_category_demand(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Expected purchases of each category on every day of the coming week, beside the actual ones."""
+    return forecasts.forecast_category_demand(clean_log(spark, base_dir), LAST_WEEK)
+
+
 def item_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return items.item_features(clean_log(spark, base_dir), "item_id")
 
@@ -411,6 +434,12 @@ def category_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
     return items.category_concentration(clean_log(spark, base_dir), ("fav", "cart"), k=3)
 
 
+def partner_change_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish what each hourly run changes in the bound partner events, and return the whole feed."""
+    events, codes = tables.partner_events(spark, base_dir), tables.behavior_codes(spark, base_dir)
+    return partner_changes.publish_changes(events, codes, job_dir(spark, "partner_change_feed", _tag(base_dir)), RULES)
+
+
 # --- dashboard ------------------------------------------------------------------
 
 
@@ -422,6 +451,12 @@ def dashboard_cube(spark: SparkSession, base_dir: str) -> DataFrame:
     return dashboard.dashboard_cube(clean_log(spark, base_dir))
 
 
+def date_range_reach(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store distinct users of every date range, category and behaviour for the dashboard, and return them."""
+    path = job_dir(spark, "date_range_reach", _tag(base_dir))
+    return jobs.store_date_range_reach(valid_rows(spark, base_dir), path, RULES)
+
+
 def daily_metrics_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store the daily report per date and return it."""
     path = job_dir(spark, "daily_metrics_report", _tag(base_dir))
