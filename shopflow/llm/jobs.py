@@ -110,7 +110,7 @@ def fingerprint_sensitivity(spark: SparkSession, base_dir: str) -> DataFrame:
 def documents_with_private_data(spark: SparkSession, base_dir: str) -> DataFrame:
     """Personal data in each document: counts and places of the fixed patterns, and all spans found."""
     found = private_data.find_private_data(documents(spark, base_dir).select("doc_id", "text"))
-    kinds = F.array(*[F.lit(kind) for kind in (*private_data.PATTERNS, "other")])
+    kinds = F.array(*[F.lit(kind) for kind in (*private_data.PATTERNS, *private_data.CANDIDATES)])
     place = lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"], s["end"])
     bare = lambda spans: F.transform(spans, lambda s: F.struct(s["start"], s["kind"], s["end"]))
     counts = [
