@@ -111,6 +111,7 @@ def predict_buyers(clean: DataFrame, day: str, days: int = 7) -> DataFrame:
 
 def predicted_and_actual_buyers(clean: DataFrame, day: str, days: int = 7) -> DataFrame:
     """``user_id, score, bought``: :func:`predict_buyers` beside whether the user did buy in those days."""
+    clean = materialize(clean.select("user_id", "behavior", "ts"))  # read four times
     bought = buyers_between(clean, day, 0, days).withColumn("bought", F.lit(True))
     return predict_buyers(clean, day, days).join(bought, "user_id", "left").fillna(False, ["bought"])
 
