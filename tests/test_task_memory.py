@@ -2,6 +2,7 @@
 
 from shopflow.operators.dashboard import dashboard_cube
 from shopflow.operators.forecasts import predicted_and_actual_buyers
+from shopflow.plans import unified
 
 EVENTS = "user_id bigint, item_id bigint, category_id bigint, behavior string, ts string, amount decimal(18,2)"
 
@@ -27,3 +28,19 @@ def test_prediction_cleans_the_log_once(spark, scratch_dir):
     scores = predicted_and_actual_buyers(spark.read.parquet(f"{scratch_dir}/log"), "2025-03-20")
     assert scores.inputFiles() == []
     assert scores.count() == 10
+
+
+def test_merge_leaves_the_events_of_a_date_spread(spark, scratch_dir, monkeypatch):
+    plans, store = [], unified.materialize
+
+    def recorded(df):
+        if {"in_log", "in_partner"} <= set(df.columns):
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(df)
+
+    monkeypatch.setattr(unified, "materialize", recorded)
+    rows = events(spark, [(n, 1, 7, "pv", "2025-03-10 10:00:00", None) for n in range(5)])
+    for source in unified.SOURCES:
+        unified.merge_source(rows, source, scratch_dir)
+    assert len(plans) == 2 and not any("SortMergeJoin" in plan or "hashpartitioning(event_date" in plan for plan in plans)
+    assert [r.source for r in unified.unified_rows(spark, scratch_dir).collect()] == ["both"] * 5
