@@ -1,20 +1,26 @@
-"""Token ids of whole texts, encoded once per distinct white-space-led segment.
+"""Token ids of whole texts, encoded once per distinct segment or word.
 
 No token of the supported tokenizers joins a character to white space that
 follows it, so a text may be cut before every run of white space and the parts
 encoded on their own: the ids of the text are those of its parts, in order.
 Most parts repeat, so a worker encodes each one once and looks up the rest.
+
+Some vocabularies drop white space and case. For them the parts are words, which
+repeat more often than words with the white space before them.
 """
 
 from __future__ import annotations
 
 import functools
+import json
 import os
 import re
 
 # Unicode White_Space, as the tokenizers' own split patterns see it.
 SPACE = "\t-\r \x85\xa0  -     　"
 SEGMENT = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+WORD = re.compile(f"[^{SPACE}]+")
+SEPARATORS = "\x1c\x1d\x1e\x1f"  # white space to str.split, but not to the tokenizers
 
 # Bounds of a worker's memory: remembered segments, and the longest one remembered.
 KNOWN_SEGMENTS = 500_000
@@ -25,6 +31,23 @@ GROUP = 20  # segments encoded as one string; short strings are faster
 # none can hold it.
 CUT = "\x00| |\x00"
 
+# What a vocabulary file says if its ids depend on neither white space nor case.
+WORD_RULES = {
+    "normalizer": {"type": "Sequence", "normalizers": [
+        {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"},
+    ]},
+    "pre_tokenizer": {"type": "Sequence", "pretokenizers": [
+        {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+         "behavior": "Removed", "invert": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+    ]},
+}
+# Letters, signs and the rest of each line. The letters are those of common Latin and Cyrillic alphabets that
+# have one small letter and no other composed form.
+LETTERS = "a-zA-Z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u017f\u0410-\u044f"
+WORD_PARTS = re.compile(f"([{LETTERS}]*)([!-/:-@[-`{{-~]*)([^\n]*)\n")
+WORD_GROUP = 50  # words encoded as one string
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """Path of a vocabulary file; ``folder`` defaults to the one named by ``TOKENIZER_DIR``."""
@@ -76,7 +99,99 @@ class SegmentEncoder:
                 begin = stop + 4
 
 
+class WordEncoder:
+    """Encodes like ``SegmentEncoder``, for vocabularies that ``drops_space_and_case`` accepts.
+
+    The ids of letters with signs behind them are those of the small letters, then those of the signs. So only
+    letters that are new in any case and with any signs are encoded, and all other words as they are.
+    """
+
+    def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one worker per core
+        import numpy as np
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        self.letters = Tokenizer(self.tokenizer.model)  # small letters need no normalizer
+        self.letters.pre_tokenizer = self.tokenizer.pre_tokenizer
+        vocabulary, suffix = self.tokenizer.get_vocab(), self.tokenizer.model.end_of_word_suffix
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)  # whether a token ends a word
+        self.ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        self.known: dict[str, bytes] = {"": b""}
+        self.older: dict[str, bytes] = {}  # what was known before the last clearing; still used ones move back
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        known = self.known
+        words = [WORD.findall(t) if any(c in t for c in SEPARATORS) else t.split() for t in (text or "" for text in texts)]
+        fresh = set().union(*words).difference(known)
+        long = [w for w in fresh if len(w) > LONGEST_KNOWN]
+        self.encode_whole(long)
+        self.learn(fresh.difference(long))
+        out = [b"".join(map(known.__getitem__, some)) for some in words]
+        for w in long:
+            del known[w]
+        if len(known) > KNOWN_SEGMENTS:
+            self.known, self.older = {"": b""}, known
+        return out
+
+    def recall(self, words: set[str]) -> set[str]:
+        """Move back what was known of ``words`` before the last clearing; returns the others."""
+        new = words.difference(self.older)
+        self.known.update((w, self.older[w]) for w in words.difference(new))
+        return new
+
+    def learn(self, words: set[str]) -> None:
+        """Make distinct ``words`` known, with their letters and signs."""
+        known, new = self.known, list(self.recall(words))
+        parts = WORD_PARTS.findall("".join(w + "\n" for w in new))
+        self.encode_letters(list(self.recall({letters.lower() for letters, _, rest in parts if not rest}.difference(known))))
+        self.encode_whole(list({signs for _, signs, rest in parts if not rest}.difference(known)))
+        self.encode_whole([w for w, (_, _, rest) in zip(new, parts, strict=True) if rest])
+        for w, (letters, signs, rest) in zip(new, parts, strict=True):
+            if not rest:
+                known[w] = known[letters.lower()] + known[signs]
+
+    def encode_whole(self, words: list[str]) -> None:
+        import numpy as np
+
+        for w, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
+            self.known[w] = np.array(found.ids, "<u4").tobytes()
+
+    def encode_letters(self, words: list[str]) -> None:
+        """Encode words of small letters, many in one string; the last token of each tells where it ends."""
+        import numpy as np
+
+        joined = [" ".join(words[at : at + WORD_GROUP]) for at in range(0, len(words), WORD_GROUP)]
+        found = self.letters.encode_batch_fast(joined, add_special_tokens=False)
+        ids = np.array([i for some in found for i in some.ids], "<u4")
+        raw, begin = ids.tobytes(), 0
+        for w, last in zip(words, np.flatnonzero(self.ends[ids]).tolist(), strict=True):
+            self.known[w] = raw[begin : 4 * last + 4]
+            begin = 4 * last + 4
+
+
+def drops_space_and_case(path: str) -> bool:
+    """Whether a vocabulary file has the rules that ``WordEncoder`` relies on."""
+    from tokenizers.pre_tokenizers import ByteLevel
+
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    model, suffix = spec["model"], spec["model"].get("end_of_word_suffix")
+    return (
+        all(spec[part] == rule for part, rule in WORD_RULES.items())
+        and bool(suffix)
+        and not model["dropout"]
+        and all(letter in model["vocab"] and letter + suffix in model["vocab"] for letter in ByteLevel.alphabet())
+        # A special string must not be found across words, nor within letters with signs behind them.
+        and not any(
+            t["normalized"] or t["single_word"] or t["lstrip"] or t["rstrip"]
+            or not WORD.fullmatch(t["content"]) or not WORD_PARTS.match(t["content"] + "\n")[3]
+            for t in spec["added_tokens"]
+        )
+    )
+
+
 @functools.lru_cache(maxsize=4)
-def encoder(path: str) -> SegmentEncoder:
+def encoder(path: str) -> SegmentEncoder | WordEncoder:
     """The worker's encoder for a vocabulary file, loaded once."""
-    return SegmentEncoder(path)
+    return WordEncoder(path) if drops_space_and_case(path) else SegmentEncoder(path)

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from shopflow.llm import decontamination, fingerprints, line_dedup, packing, private_data, quotations, similarity_join, token_archive, token_counts, toxicity
-from shopflow.llm.segments import tokenizer_path
+from shopflow.llm.segments import WordEncoder, encoder, tokenizer_path
 from shopflow.session import fresh_dir
 
 BYTES, WORDS = "byte_bpe_50k.json", "word_bpe_49k.json"
@@ -71,6 +71,25 @@ def test_packing_places_every_piece_once(make_docs):
     assert packing.pack_documents(make_docs([]), tokenizer_path(WORDS)).count() == 0
 
 
+@pytest.mark.parametrize("name", [BYTES, WORDS])
+def test_encoders_equal_the_library_on_odd_text(name):
+    # Made up for the test: marks, other alphabets, control characters and special strings in any order.
+    parts = [*"aAbÉŸİıſΣσÅ\u212bй\u0958\u0301'.,!<|>\n\t\x1c\x1f\x85\xa0 19½", "<|endoftext|>", "<|ENDOFTEXT|>", "'s", "'LL", "y" * 300, " "]
+    texts = ["".join(random.Random(i).choices(parts, k=i % 40)) for i in range(2000)]
+    got = [ids for at in range(0, 2000, 500) for ids in encoder(tokenizer_path(name)).encode(texts[at : at + 500])]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == library_ids(name, texts)
+
+
+def test_words_are_encoded_once_in_any_case_and_with_any_signs(monkeypatch):
+    ids_of, encoded = WordEncoder(tokenizer_path(WORDS)), []
+    encode_letters = ids_of.encode_letters
+    monkeypatch.setattr(ids_of, "encode_letters", lambda words: encoded.extend(words) or encode_letters(words))
+    texts = ["Wordly wordly, WORDLY!\n\nwordly", "  other (wordly...", "Other? wordly,"]
+    got = [np.frombuffer(ids, "<u4").tolist() for text in texts for ids in ids_of.encode([text])]
+    assert got == library_ids(WORDS, texts)
+    assert sorted(w for w in encoded if w) == ["other", "wordly"]
+
+
 def test_bin_completion_is_never_worse_than_best_fit():
     for seed in range(20):
         r = random.Random(seed)
