@@ -15,12 +15,18 @@ import functools
 import json
 import os
 import re
+from itertools import pairwise
+from string import punctuation
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # Unicode White_Space, as the tokenizers' own split patterns see it.
 SPACE = "\t-\r \x85\xa0  -     　"
 SEGMENT = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 WORD = re.compile(f"[^{SPACE}]+")
-SEPARATORS = "\x1c\x1d\x1e\x1f"  # white space to str.split, but not to the tokenizers
+SEPARATORS = "\x1c\x1d\x1e\x1f"  # white space to Arrow, but not to the tokenizers
 
 # Bounds of a worker's memory: remembered segments, and the longest one remembered.
 KNOWN_SEGMENTS = 500_000
@@ -42,11 +48,13 @@ WORD_RULES = {
         {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
     ]},
 }
-# Letters, signs and the rest of each line. The letters are those of common Latin and Cyrillic alphabets that
-# have one small letter and no other composed form.
+# The letters are those of common Latin and Cyrillic alphabets that have one small letter and no other composed form.
 LETTERS = "a-zA-Z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u017f\u0410-\u044f"
-WORD_PARTS = re.compile(f"([{LETTERS}]*)([!-/:-@[-`{{-~]*)([^\n]*)\n")
+EACH_LETTER = "".join(re.findall(f"[{LETTERS}]", "".join(map(chr, range(0x450)))))
+ONLY_LETTERS = re.compile(f"[{LETTERS}]*")
+LETTERS_AND_SIGNS = re.compile(f"[{LETTERS}]*[{re.escape(punctuation)}]*")
 WORD_GROUP = 50  # words encoded as one string
+KNOWN_WORDS = 100_000  # bound of a worker's memory; letters without case and signs repeat more than segments
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -87,8 +95,6 @@ class SegmentEncoder:
 
     def encode_new(self, segments: list[str], into: dict[str, bytes]) -> None:
         """Encode distinct ``segments``, many in one string, and put their ids ``into`` the mapping."""
-        import numpy as np
-
         groups = [segments[at : at + GROUP] for at in range(0, len(segments), GROUP)]
         joined = [CUT.join(some) + CUT for some in groups]
         for some, found in zip(groups, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False), strict=True):
@@ -103,12 +109,12 @@ class WordEncoder:
     """Encodes like ``SegmentEncoder``, for vocabularies that ``drops_space_and_case`` accepts.
 
     The ids of letters with signs behind them are those of the small letters, then those of the signs. So only
-    letters that are new in any case and with any signs are encoded, and all other words as they are.
+    letters that are new in any case and with any signs are encoded, and all other words as they are. Arrow finds
+    the words of many texts and puts their ids in place; Python only sees the distinct letters and signs.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one worker per core
-        import numpy as np
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -121,18 +127,37 @@ class WordEncoder:
         self.older: dict[str, bytes] = {}  # what was known before the last clearing; still used ones move back
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        known = self.known
-        words = [WORD.findall(t) if any(c in t for c in SEPARATORS) else t.split() for t in (text or "" for text in texts)]
-        fresh = set().union(*words).difference(known)
-        long = [w for w in fresh if len(w) > LONGEST_KNOWN]
-        self.encode_whole(long)
-        self.learn(fresh.difference(long))
-        out = [b"".join(map(known.__getitem__, some)) for some in words]
-        for w in long:
-            del known[w]
-        if len(known) > KNOWN_SEGMENTS:
-            self.known, self.older = {"": b""}, known
-        return out
+        words = split_words(texts)
+        distinct = words.values.dictionary_encode()
+        letters, signs = letters_and_signs(distinct.dictionary)
+        between = pa.scalar(b"", pa.large_binary())
+        ids = pc.binary_join_element_wise(self.ids_of(letters), self.ids_of(signs), between).take(distinct.indices)
+        if len(self.known) > KNOWN_WORDS:
+            self.known, self.older = {"": b""}, self.known
+        _, ends, raw = ids.buffers()
+        if not raw:
+            return [b""] * len(texts)
+        bounds = np.frombuffer(ends, np.int64)[words.offsets.to_numpy()].tolist()
+        raw = memoryview(raw)
+        return [bytes(raw[begin:end]) for begin, end in pairwise(bounds)]
+
+    def ids_of(self, parts: pa.StringArray) -> pa.LargeBinaryArray:
+        """The ids of each of ``parts``, which are small letters, signs or other words."""
+        distinct = parts.dictionary_encode()
+        wanted = distinct.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = list(map(self.known.get, wanted))
+        missing = [i for i, found in enumerate(ids) if found is None]
+        self.learn({wanted[i] for i in missing})
+        for i in missing:
+            ids[i] = self.known[wanted[i]] if len(wanted[i]) <= LONGEST_KNOWN else self.known.pop(wanted[i])
+        return pa.array(ids, pa.large_binary()).take(distinct.indices)
+
+    def learn(self, parts: set[str]) -> None:
+        """Make ``parts`` known, which are distinct and not known yet."""
+        new = self.recall(parts)
+        letters = set(filter(ONLY_LETTERS.fullmatch, new))
+        self.encode_letters(list(letters))
+        self.encode_whole(list(new - letters))
 
     def recall(self, words: set[str]) -> set[str]:
         """Move back what was known of ``words`` before the last clearing; returns the others."""
@@ -140,27 +165,12 @@ class WordEncoder:
         self.known.update((w, self.older[w]) for w in words.difference(new))
         return new
 
-    def learn(self, words: set[str]) -> None:
-        """Make distinct ``words`` known, with their letters and signs."""
-        known, new = self.known, list(self.recall(words))
-        parts = WORD_PARTS.findall("".join(w + "\n" for w in new))
-        self.encode_letters(list(self.recall({letters.lower() for letters, _, rest in parts if not rest}.difference(known))))
-        self.encode_whole(list({signs for _, signs, rest in parts if not rest}.difference(known)))
-        self.encode_whole([w for w, (_, _, rest) in zip(new, parts, strict=True) if rest])
-        for w, (letters, signs, rest) in zip(new, parts, strict=True):
-            if not rest:
-                known[w] = known[letters.lower()] + known[signs]
-
     def encode_whole(self, words: list[str]) -> None:
-        import numpy as np
-
         for w, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
             self.known[w] = np.array(found.ids, "<u4").tobytes()
 
     def encode_letters(self, words: list[str]) -> None:
         """Encode words of small letters, many in one string; the last token of each tells where it ends."""
-        import numpy as np
-
         joined = [" ".join(words[at : at + WORD_GROUP]) for at in range(0, len(words), WORD_GROUP)]
         found = self.letters.encode_batch_fast(joined, add_special_tokens=False)
         ids = np.array([i for some in found for i in some.ids], "<u4")
@@ -170,6 +180,21 @@ class WordEncoder:
             begin = 4 * last + 4
 
 
+def split_words(texts: list[str | None]) -> pa.ListArray:
+    """The words of each text, and empty ones where white space begins or ends it."""
+    if any(c in t for t in texts if t for c in SEPARATORS):
+        return pa.array([WORD.findall(t or "") for t in texts], pa.list_(pa.string()))
+    return pc.utf8_split_whitespace(pa.array([t or "" for t in texts], pa.string()))
+
+
+def letters_and_signs(words: pa.StringArray) -> tuple[pa.StringArray, pa.StringArray]:
+    """Small letters and the signs behind them; a word with anything else stays whole, with no signs."""
+    behind = pc.utf8_ltrim(words, characters=EACH_LETTER)
+    split = pc.equal(pc.ascii_rtrim(behind, characters=punctuation), "")
+    letters = pc.utf8_lower(pc.ascii_rtrim(words, characters=punctuation))
+    return pc.if_else(split, letters, words), pc.if_else(split, behind, "")
+
+
 def drops_space_and_case(path: str) -> bool:
     """Whether a vocabulary file has the rules that ``WordEncoder`` relies on."""
     from tokenizers.pre_tokenizers import ByteLevel
@@ -185,7 +210,7 @@ def drops_space_and_case(path: str) -> bool:
         # A special string must not be found across words, nor within letters with signs behind them.
         and not any(
             t["normalized"] or t["single_word"] or t["lstrip"] or t["rstrip"]
-            or not WORD.fullmatch(t["content"]) or not WORD_PARTS.match(t["content"] + "\n")[3]
+            or not WORD.fullmatch(t["content"]) or LETTERS_AND_SIGNS.fullmatch(t["content"])
             for t in spec["added_tokens"]
         )
     )

@@ -90,6 +90,32 @@ def test_words_are_encoded_once_in_any_case_and_with_any_signs(monkeypatch):
     assert sorted(w for w in encoded if w) == ["other", "wordly"]
 
 
+def test_repeated_words_are_looked_up_once():
+    ids_of, looked_up = WordEncoder(tokenizer_path(WORDS)), []
+
+    class Known(dict):
+        def get(self, word):
+            looked_up.append(word)
+            return super().get(word)
+
+        def __getitem__(self, word):
+            looked_up.append(word)
+            return super().__getitem__(word)
+
+    texts = ["wordly Other, other", "OTHER wordly! wordly"] * 50
+    ids_of.encode(texts)
+    ids_of.known = Known(ids_of.known)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in ids_of.encode(texts)] == library_ids(WORDS, texts)
+    assert sorted(looked_up) == ["", "!", ",", "other", "wordly"]
+
+
+@pytest.mark.parametrize("codes", [[*range(0x1c), *range(0x20, 0x3100)], range(0x1c, 0x20)])
+def test_words_with_any_character_equal_the_library(codes):
+    texts = [f"Ab{chr(c)}' x{chr(c)} {chr(c)}Y, 's{chr(c)}'S" for c in codes]
+    got = WordEncoder(tokenizer_path(WORDS)).encode(texts)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == library_ids(WORDS, texts)
+
+
 def test_bin_completion_is_never_worse_than_best_fit():
     for seed in range(20):
         r = random.Random(seed)
